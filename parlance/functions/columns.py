@@ -34,6 +34,11 @@ def normalized_user(c: str | Column) -> Column:
     return F.nullif(F.lower(F.trim(col_of(c))), F.lit(""))
 
 
+def folded_user(c: str | Column) -> Column:
+    """User id trimmed of spaces and lower-cased (UUID text is case-insensitive)."""
+    return F.lower(F.trim(col_of(c)))
+
+
 def utc_wallclock(ts: str | Column) -> Column:
     """Shift an instant so that rendering it in the session zone shows UTC."""
     return F.to_utc_timestamp(col_of(ts), F.current_timezone())
