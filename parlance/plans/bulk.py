@@ -39,7 +39,7 @@ FROM ({_ITEMS_SQL}) WHERE doc_id IS NOT NULL GROUP BY doc_id
 
 # Expected result of stream_bulk_failure_windows.
 BULK_FAILURE_WINDOWS_SQL = f"""
-SELECT time_bucket(INTERVAL 5 MINUTE, responded_at) AS window_start, count(*) AS items,
+SELECT to_timestamp(floor(epoch(responded_at) / 300) * 300) AS window_start, count(*) AS items,
        count(*) FILTER (WHERE status NOT IN (200, 201)) AS failed,
        count(*) FILTER (WHERE status IN (429, 503)) AS retriable
 FROM ({_ITEMS_SQL}) GROUP BY 1
