@@ -78,3 +78,18 @@ def test_routed_skips_model_for_unknown_keys(spark):
     assert got == [(1, True, False, False), (2, False, False, True), (3, False, False, True),
                    (4, True, True, False), (5, True, False, False), (5, True, False, False)]
     assert calls.value == 3
+
+
+def test_guard_fails_only_when_a_message_meets_an_empty_prompt(spark):
+    with pytest.raises(Exception, match="summary prompt is empty"):
+        pp.guard_empty_prompt(spark, tables_dir("sf0.01")).collect()
+    folder = tables_dir("sf0.001")
+    got = {(r.message_id, r.prompt) for r in pp.guard_empty_prompt(spark, folder).collect()}
+    want = {(m, p) for m, p in duck(folder).execute(
+        "SELECT m.message_id, s.content FROM conversation_messages m "
+        "JOIN (SELECT DISTINCT poll_id, polled_at FROM prompt_files) p ON p.polled_at <= m.received_at "
+        "JOIN prompt_files s ON s.poll_id = p.poll_id "
+        "AND s.path = '/mnt/prompt-store/summary/conversation_summary_prompt' "
+        "QUALIFY row_number() OVER (PARTITION BY m.message_id, m.delivery_attempt, m.received_at "
+        "ORDER BY p.polled_at DESC) = 1").fetchall()}
+    assert got == want
