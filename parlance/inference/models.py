@@ -73,8 +73,8 @@ class DigestEmbeddingModel(EmbeddingModel):
         prefixes = [f"{i}:".encode() for i in range(self.dimension)]
         for text in texts:
             raw = text.encode("utf-8")
-            h = np.fromiter((int.from_bytes(md5(p + raw).digest()[:2], "big") for p in prefixes),
-                            dtype=np.int32, count=self.dimension)
+            head = b"".join([md5(p + raw).digest()[:2] for p in prefixes])
+            h = np.frombuffer(head, dtype=">u2").astype(np.int32)
             out.append(((h - 32768) / 32768.0).astype(np.float32))
         return out
 
