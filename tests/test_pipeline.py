@@ -98,3 +98,41 @@ def test_failed_item_fails_the_job(spark):
     docs = spark.read.parquet(f"{folder}/index_documents.parquet")
     with pytest.raises(Exception, match="bulk items failed"):
         write_documents(docs, {"transport": "tests.test_pipeline:RejectingTransport"}, id_col="doc_id")
+
+
+class OneBadItemTransport:
+    """Test double: the request succeeds but its second item is rejected."""
+
+    def __init__(self, options):
+        pass
+
+    def send(self, body):
+        n = body.count(b"\n") // 2
+        items = [{"index": {"status": 201}} for _ in range(n)]
+        if n > 1:
+            items[1] = {"index": {"status": 429, "error": {"type": "es_rejected_execution_exception"}}}
+        return {"errors": n > 1, "items": items}
+
+
+def test_one_failed_item_in_a_successful_request_fails_the_task(spark):
+    folder = tables_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/index_documents.parquet").coalesce(1)
+    with pytest.raises(Exception, match="1 of 3 bulk items failed"):
+        write_documents(docs, {"transport": "tests.test_pipeline:OneBadItemTransport"}, id_col="doc_id")
+
+
+def test_bulk_requests_bounded_by_bytes(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    docs = spark.read.parquet(f"{folder}/index_documents.parquet").coalesce(1)
+    write_documents(docs, {"transport": "folder", "path": str(tmp_path / "ix"), "maxBytes": "40000"},
+                    id_col="doc_id")
+    sizes = [os.path.getsize(tmp_path / "ix" / n) for n in os.listdir(tmp_path / "ix")]
+    assert len(sizes) > 1
+    assert all(s <= 40000 for s in sizes)
+    assert read_bulk_folder(spark, str(tmp_path / "ix")).count() == docs.count()
+
+
+def test_catalog_lookup_is_a_broadcast_join(spark):
+    from parlance.plans import prompts as pr
+    plan = pr.generate_routed(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
