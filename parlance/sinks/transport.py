@@ -3,7 +3,7 @@
 A transport turns an NDJSON bulk body into the index's per-item response
 (``{"errors": bool, "items": [{"index": {"_id": ..., "status": ...}}]}``).
 
-* ``HttpTransport`` posts to an Elasticsearch-compatible ``_bulk`` endpoint
+* ``HttpTransport`` posts to a search engine's ``_bulk`` HTTP endpoint
   with an API key read from the executor environment.
 * ``FolderTransport`` writes each body to a new file in a folder, for offline
   loading, dry runs and tests; every item is reported as created.
