@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from typing import Any
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,23 +84,25 @@ def valid_vectors(docs: DataFrame, dimension: int = INDEX_DIMENSION) -> DataFram
     return docs.where(vector_reason(F.col("conversation_vector"), dimension).isNull())
 
 
-def profile_vectors(docs: DataFrame, dimension: int = INDEX_DIMENSION) -> DataFrame:
-    """Per normalised user: count of valid documents and the element-wise mean vector.
+def mean_vector(vector: Column) -> Column:
+    """Element-wise mean of a float-array column, as an aggregate (array<double>).
 
-    The mean is aggregated per (user, component), so a hot user's work is
-    spread over ``dimension`` groups with map-side partial sums; only the
-    final ``dimension`` means per user are gathered into one array.
+    Spark ML's ``Summarizer`` keeps one dense buffer per group and partition
+    (map-side partial aggregation), so vectors are never exploded into rows
+    and a hot group costs one buffer per partition in the shuffle.
     """
-    parts = (valid_vectors(docs, dimension)
-             .select(folded_user("user_id").alias("user_id"),
-                     F.posexplode("conversation_vector").alias("pos", "x")))
-    means = parts.groupBy("user_id", "pos").agg(F.avg(F.col("x").cast("double")).alias("m"),
-                                                 F.count(F.lit(1)).alias("n"))
-    return (means.groupBy("user_id")
-            .agg(F.max("n").alias("documents"),
-                 F.array_sort(F.collect_list(F.struct("pos", "m"))).alias("_c"))
+    return vector_to_array(Summarizer.mean(array_to_vector(vector)))
+
+
+def profile_vectors(docs: DataFrame, dimension: int = INDEX_DIMENSION) -> DataFrame:
+    """Per normalised user: count of valid documents and the element-wise mean vector."""
+    valid = valid_vectors(docs, dimension).select(folded_user("user_id").alias("user_id"),
+                                                  "conversation_vector")
+    return (valid.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 mean_vector(F.col("conversation_vector")).alias("_m"))
             .select("user_id", "documents",
-                    F.transform("_c", lambda c: c["m"].cast("float")).alias("profile")))
+                    F.transform("_m", lambda x: x.cast("float")).alias("profile")))
 
 
 def parse_structured_reply(output: Column) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parlance.functions.columns import folded_user
-from parlance.operators.index import INDEX_DIMENSION, valid_vectors
+from parlance.operators.index import INDEX_DIMENSION, mean_vector, valid_vectors
 
 _SCORED = T.StructType([T.StructField("query_id", T.LongType()),
                         T.StructField("doc_id", T.StringType()),
@@ -267,7 +267,7 @@ def kmeans_clusters(index_docs: DataFrame, k: int = 12, dimension: int = INDEX_D
                     seed: int = 7) -> DataFrame:
     """doc_id, cluster, distance to the cluster centroid, for every valid document.
 
-    Centroids are recomputed from the final assignment (per component, with
+    Centroids are recomputed from the final assignment (an aggregate with
     map-side partial sums), labels are made dense, and distances are to
     those centroids.
     """
@@ -279,10 +279,7 @@ def kmeans_clusters(index_docs: DataFrame, k: int = 12, dimension: int = INDEX_D
     dense = Window.orderBy("cluster")
     labels = assigned.select("cluster").distinct().withColumn(
         "label", (F.dense_rank().over(dense) - 1).cast("int"))
-    parts = assigned.select("cluster", F.posexplode("vector").alias("pos", "x"))
-    means = (parts.groupBy("cluster", "pos").agg(F.avg(F.col("x").cast("double")).alias("m"))
-             .groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("pos", "m"))).alias("_c"))
-             .select("cluster", F.transform("_c", lambda c: c["m"]).alias("centroid")))
+    means = assigned.groupBy("cluster").agg(mean_vector(F.col("vector")).alias("centroid"))
     dist = F.sqrt(F.aggregate(F.zip_with("vector", "centroid",
                                          lambda a, b: (a.cast("double") - b) * (a.cast("double") - b)),
                               F.lit(0.0), lambda acc, x: acc + x))
