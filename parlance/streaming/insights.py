@@ -1,8 +1,9 @@
 """The main job as a stream: summarise, embed and index each delivery as it arrives.
 
-Per micro-batch: the latest delivery of each message in the batch is paired
-with the summary prompt in force at its receipt (prompt reloads apply
-without a restart); deliveries with no value, no user or an empty prompt go
+Per micro-batch: the latest delivery of each message in the batch, if it is
+later than the delivery already indexed for that message, is paired with the
+summary prompt in force at its receipt (prompt reloads apply without a
+restart); deliveries with no value, no user or an empty prompt go
 to a quarantine table; the rest are summarised, embedded and bulk-indexed
 with ``doc_id`` = message id, so a later redelivery or a replayed batch
 overwrites the document.  Model output is consumed once, by the index write.
@@ -15,6 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parlance.functions.columns import folded_user, iso_millis, render_request
@@ -26,7 +28,26 @@ from parlance.plans.pipeline import spread_for_inference
 from parlance.sinks.search_index import write_documents
 from parlance.streaming.prompts import _mark
 from parlance.streaming.sources import trigger_kwargs
-from parlance.streaming.state import write_batch
+from parlance.streaming.state import read_state, write_batch
+
+
+_INDEXED_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
+                                T.StructField("received_at", T.TimestampType()),
+                                T.StructField("delivery_attempt", T.IntegerType())])
+
+
+def newer_than_indexed(latest: DataFrame, micro_batch: int, state_dir: str) -> DataFrame:
+    """Deliveries later than the one already indexed for their message (or first seen).
+
+    Only the three key columns of earlier batches are read, so a late,
+    older redelivery neither overwrites a newer document nor costs a call.
+    """
+    indexed = (read_state(latest.sparkSession, f"{state_dir}/indexed", _INDEXED_SCHEMA, micro_batch)
+               .groupBy("message_id")
+               .agg(F.max(F.struct("received_at", "delivery_attempt")).alias("_done")))
+    mine = F.struct("received_at", "delivery_attempt")
+    return (latest.join(indexed, "message_id", "left")
+            .where(F.col("_done").isNull() | (mine > F.col("_done"))).drop("_done"))
 
 
 def insights_batch(batch: DataFrame, micro_batch: int, poll_log_path: str, state_dir: str,
@@ -34,7 +55,7 @@ def insights_batch(batch: DataFrame, micro_batch: int, poll_log_path: str, state
     spark = batch.sparkSession
     log = spark.read.parquet(poll_log_path)
     mark = _mark(spark, f"{state_dir}/marks", micro_batch, log)
-    latest = last_delivery(batch)
+    latest = newer_than_indexed(last_delivery(batch), micro_batch, state_dir)
     timed = pr.prompt_at(latest, "received_at", log.where(F.col("poll_id") <= mark))
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.col("user_id").isNull(), "null_user")
@@ -51,6 +72,9 @@ def insights_batch(batch: DataFrame, micro_batch: int, poll_log_path: str, state
                              iso_millis(F.current_timestamp()).alias("conversation_at"),
                              "conversation",
                              embed_column(F.col("conversation"), embed).alias("conversation_vector"))
+    write_batch(checked.where(F.col("reason").isNull())
+                .select("message_id", "received_at", "delivery_attempt"),
+                f"{state_dir}/indexed", micro_batch)
     write_documents(docs, index_options, id_col="doc_id")
 
 
