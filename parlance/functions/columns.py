@@ -92,8 +92,3 @@ def render_request(input_col: str | Column, instruction: str | Column,
         if value is not None:
             pieces.append(value)
     return F.concat(*pieces)
-
-
-def first_row_order(*cols: str) -> Column:
-    """Struct to take a min/max over, breaking ties column by column."""
-    return F.struct(*[F.col(c) for c in cols])

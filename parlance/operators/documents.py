@@ -86,15 +86,6 @@ def split_null_fields(df: DataFrame, fields: tuple[str, ...] | list[str],
     return good, bad
 
 
-def require_fields(df: DataFrame, fields: tuple[str, ...] | list[str]) -> DataFrame:
-    """Fail the query on a row with a NULL field, naming the field."""
-    reason = null_field_reason(fields)
-    checked = [F.when(reason.isNotNull(),
-                      F.raise_error(F.concat(F.lit("index document field is null: "), reason)))
-               .otherwise(F.col(fields[0])).alias(fields[0])]
-    return df.select(*checked, *[c for c in df.columns if c != fields[0]]).select(*df.columns)
-
-
 def documents_to_json(df: DataFrame, out_col: str = "json",
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """One JSON object per document, keys in index field order, non-ASCII kept."""

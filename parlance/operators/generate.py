@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlance.functions.columns import (DEFAULT_REQUEST_TEMPLATE, PLAIN_TEXT_FORMAT,
-                                        PROMPT_NOT_FOUND_TEXT, col_of, render_request)
+                                        PROMPT_NOT_FOUND_TEXT, render_request)
 from parlance.inference.udfs import chat_column
 from parlance.operators.prompts import guard_empty_prompt, join_prompt_by_key
 
@@ -73,7 +73,3 @@ def complete_routed(looked: DataFrame, input_col: str, provider: Any,
             .withColumn(out_col, F.when(F.col("prompt_found"), F.col("_reply"))
                         .otherwise(F.lit(PROMPT_NOT_FOUND_TEXT)))
             .drop("_reply", "prompt"))
-
-
-def input_as_element(df: DataFrame, input_col: str, out_col: str = "input_element") -> DataFrame:
-    return df.withColumn(out_col, col_of(input_col))

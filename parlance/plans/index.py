@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlance.functions.columns import iso_millis
 from parlance.inference.models import DigestEmbeddingModel
 from parlance.operators import documents as docs_ops
 from parlance.operators import index as ix

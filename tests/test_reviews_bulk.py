@@ -1,6 +1,3 @@
-import csv
-import io
-
 import pytest
 
 from parlance.plans import bulk as pb
