@@ -43,6 +43,7 @@ def test_versions_multimap_in_order(spark):
 
 def test_singleton_errors_on_several_values(spark):
     from parlance.operators.prompts import singleton_prompt
+    # Poll rows made up for the test: one file listed twice with different content.
     rows = [(1, "2026-01-01 00:00:00", "/p/a", "2026-01-01 00:00:00", 1, "x"),
             (1, "2026-01-01 00:00:00", "/p/a", "2026-01-01 00:00:00", 1, "y")]
     df = spark.createDataFrame(rows, "poll_id long, polled_at string, path string, modified_at string, "
