@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from parlance.functions.columns import folded_user, iso_millis
 from parlance.inference.udfs import embed_column
+from parlance.operators.lookup import lookup_join
 from parlance.operators.ordering import descending_text_key, sequence_within_groups
 
 INDEX_DIMENSION = 1536
@@ -37,7 +38,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
               .agg(F.min_by("doc_id", F.struct("conversation_at", "doc_id")).alias("keep_doc_id"),
                    F.count(F.lit(1)).alias("copies"))
               .where("copies > 1"))
-    return candidates.join(groups, key).select("doc_id", "keep_doc_id", "copies")
+    # One stats row per group: joined back through the size-checked lookup,
+    # so members of a very large group are not shuffled to one task.
+    return lookup_join(candidates, groups, key, how="inner").select("doc_id", "keep_doc_id", "copies")
 
 
 def drop_duplicate_documents(docs: DataFrame) -> DataFrame:
@@ -56,11 +59,17 @@ def latest_per_user(docs: DataFrame) -> DataFrame:
             .select("user_id", "_d.doc_id", "_d.conversation_at", "_d.conversation", "documents"))
 
 
-def insight_timeline(docs: DataFrame) -> DataFrame:
-    """Per document: position within its user in time and seconds since the previous one."""
+def insight_timeline(docs: DataFrame, bucket_chars: int = 16) -> DataFrame:
+    """Per document: position within its user in time and seconds since the previous one.
+
+    A user's documents are split into buckets by a prefix of the ISO time
+    (16 characters = one minute), so even a user whose documents crowd into
+    one day is spread over many tasks; the summary table has one row per
+    (user, minute) that holds documents.
+    """
     d = docs.select(folded_user("user_id").alias("user_id"), "doc_id", "conversation_at")
     seq = sequence_within_groups(d, "user_id", ["conversation_at", "doc_id"],
-                                 F.substring("conversation_at", 1, 10), "conversation_at")
+                                 F.substring("conversation_at", 1, bucket_chars), "conversation_at")
     t = F.unix_micros(F.to_timestamp("conversation_at"))
     prev = F.unix_micros(F.to_timestamp("prev_conversation_at"))
     return seq.select("user_id", "doc_id", "seq", ((t - prev) / F.lit(1_000_000.0)).alias("gap_seconds"))
