@@ -287,7 +287,7 @@ def kmeans_clusters(index_docs: DataFrame, k: int = 12, dimension: int = INDEX_D
             .select("doc_id", F.col("label").alias("cluster"), dist.alias("distance")))
 
 
-def near_duplicate_pairs(index_docs: DataFrame, threshold: float = 0.98, blocks: int = 16,
+def near_duplicate_pairs(index_docs: DataFrame, threshold: float = 0.98, blocks: int | None = None,
                          dimension: int = INDEX_DIMENSION, seed: int = 7) -> DataFrame:
     """Pairs of one user's documents with cosine similarity >= threshold.
 
@@ -295,11 +295,14 @@ def near_duplicate_pairs(index_docs: DataFrame, threshold: float = 0.98, blocks:
     Each document is filed under its nearest centroid and probes all
     centroids within (nearest distance + 2d), so every qualifying pair meets
     under the first document's centroid; the exact cosine then filters.
+    The number of centroids grows with the index (about sqrt(N), at least
+    16) so blocks stay small.
     """
     radius = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
     docs = with_unit(prepare_documents(index_docs, dimension), "vector", "unit")
     distinct = docs.select("unit").distinct().count()
-    model = kmeans_model(docs.select(F.col("unit").alias("vector")), max(1, min(blocks, distinct)),
+    wanted = blocks or max(16, int(round(math.sqrt(distinct))))
+    model = kmeans_model(docs.select(F.col("unit").alias("vector")), max(1, min(wanted, distinct)),
                          seed)
     cents = np.array([c for c in model.clusterCenters()])
     # Both centroid lookups run once per document; the filed rows are reused
