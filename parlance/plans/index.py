@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parlance.functions.columns import normalized_user
 from parlance.inference.models import DigestEmbeddingModel
 from parlance.operators import documents as docs_ops
 from parlance.operators import index as ix
@@ -109,6 +110,19 @@ UNION ALL SELECT * FROM n
 """
 
 
+# Expected result of index_user_coverage.
+INDEX_USER_COVERAGE_SQL = """
+WITH m AS (SELECT nullif(lower(trim(user_id)), '') AS user_id, count(DISTINCT message_id) AS messages
+           FROM conversation_messages WHERE value IS NOT NULL AND nullif(lower(trim(user_id)), '') IS NOT NULL
+           GROUP BY 1),
+d AS (SELECT nullif(lower(trim(user_id)), '') AS user_id, count(*) AS documents FROM index_documents
+      WHERE nullif(lower(trim(user_id)), '') IS NOT NULL GROUP BY 1)
+SELECT user_id, coalesce(messages, 0) AS messages, coalesce(documents, 0) AS documents,
+       CASE WHEN coalesce(messages, 0) > 0 THEN coalesce(documents, 0) / messages END AS coverage
+FROM m FULL OUTER JOIN d USING (user_id)
+"""
+
+
 def _index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "index_documents")
 
@@ -221,3 +235,26 @@ def index_upsert_by_id(spark: SparkSession, tables_dir: str, provider=None) -> D
     return ix.upsert_by_id(_index(spark, tables_dir), new_result_documents(spark, tables_dir, provider))
 
 
+
+
+def index_user_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: messages with a payload versus indexed insight documents.
+
+    Users with messages but few or no documents are the ones whose insights
+    are missing (failed calls, quarantined rows, lost bulk items).  Both
+    sides are aggregated per user first (partial aggregation), so the join
+    meets one row per user from each side.
+    """
+    msgs = (read_table(spark, tables_dir, "conversation_messages")
+            .where(F.col("value").isNotNull())
+            .select(normalized_user("user_id").alias("user_id"), "message_id")
+            .where(F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.count_distinct("message_id").alias("messages")))
+    docs = (_index(spark, tables_dir).select(normalized_user("user_id").alias("user_id"))
+            .where(F.col("user_id").isNotNull())
+            .groupBy("user_id").agg(F.count(F.lit(1)).alias("documents")))
+    joined = msgs.join(docs, "user_id", "full")
+    messages = F.coalesce("messages", F.lit(0))
+    documents = F.coalesce("documents", F.lit(0))
+    return joined.select("user_id", messages.alias("messages"), documents.alias("documents"),
+                         F.when(messages > 0, documents / messages).alias("coverage"))

@@ -20,6 +20,7 @@ ORACLES = {
     "embed_distinct_texts": pi.EMBED_DISTINCT_TEXTS_SQL,
     "build_index_document": pi.BUILD_INDEX_DOCUMENT_SQL,
     "index_upsert_by_id": pi.INDEX_UPSERT_BY_ID_SQL,
+    "index_user_coverage": pi.INDEX_USER_COVERAGE_SQL,
 }
 
 
