@@ -7,7 +7,7 @@ retry.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlance.functions.columns import utc_date
@@ -72,3 +72,26 @@ def time_windows(responses: DataFrame, width: str = "5 minutes") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("items"),
                  F.count(F.when(is_failed(F.col("status")), 1)).alias("failed"),
                  F.count(F.when(is_retriable(F.col("status")), 1)).alias("retriable")))
+
+
+def retry_latency(responses: DataFrame) -> DataFrame:
+    """Per document that failed and was later indexed: time from first failure to success.
+
+    Columns: doc_id, first_failed_at, indexed_at (first success at or after
+    the first failure), attempts (items from the first failure up to and
+    including that success), latency_seconds.  Grouping is per document,
+    whose item count is bounded by the retry policy.
+    """
+    it = items(responses).where(F.col("doc_id").isNotNull())
+    per_doc = Window.partitionBy("doc_id")
+    failed = is_failed(F.col("status"))
+    marked = it.withColumn("_first_fail", F.min(F.when(failed, F.col("responded_at"))).over(per_doc))
+    after = marked.where(F.col("_first_fail").isNotNull()
+                         & (F.col("responded_at") >= F.col("_first_fail")))
+    done = after.withColumn("_ok_at", F.min(F.when(~failed, F.col("responded_at"))).over(per_doc)) \
+        .where(F.col("_ok_at").isNotNull() & (F.col("responded_at") <= F.col("_ok_at")))
+    out = done.groupBy("doc_id").agg(F.min("_first_fail").alias("first_failed_at"),
+                                     F.min("_ok_at").alias("indexed_at"),
+                                     F.count(F.lit(1)).alias("attempts"))
+    lag = (F.unix_micros("indexed_at") - F.unix_micros("first_failed_at")) / F.lit(1_000_000.0)
+    return out.withColumn("latency_seconds", lag)

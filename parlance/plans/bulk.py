@@ -46,6 +46,21 @@ FROM ({_ITEMS_SQL}) GROUP BY 1
 """
 
 
+# Expected result of bulk_retry_latency.
+BULK_RETRY_LATENCY_SQL = f"""
+WITH it AS (SELECT * FROM ({_ITEMS_SQL}) WHERE doc_id IS NOT NULL),
+f AS (SELECT doc_id, min(responded_at) FILTER (WHERE status NOT IN (200, 201)) AS first_failed_at
+      FROM it GROUP BY doc_id),
+s AS (SELECT it.doc_id, f.first_failed_at, min(responded_at) AS indexed_at
+      FROM it JOIN f USING (doc_id)
+      WHERE status IN (200, 201) AND responded_at >= f.first_failed_at GROUP BY 1, 2)
+SELECT s.doc_id, s.first_failed_at, s.indexed_at, count(*) AS attempts,
+       (epoch_us(s.indexed_at) - epoch_us(s.first_failed_at)) / 1000000.0 AS latency_seconds
+FROM s JOIN it ON it.doc_id = s.doc_id AND it.responded_at BETWEEN s.first_failed_at AND s.indexed_at
+GROUP BY 1, 2, 3
+"""
+
+
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "bulk_responses")
 
@@ -86,3 +101,8 @@ def write_delivery_followups(spark: SparkSession, tables_dir: str, retry_path: s
 def bulk_failure_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items and failures per five-minute window (batch form of the stream monitor)."""
     return ops.time_windows(_responses(spark, tables_dir))
+
+
+def bulk_retry_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from each document's first failed bulk item to its successful write."""
+    return ops.retry_latency(_responses(spark, tables_dir))

@@ -9,6 +9,7 @@ ORACLES = {
     (pb, "bulk_request_stats"): pb.BULK_REQUEST_STATS_SQL,
     (pb, "bulk_delivery_reconcile"): pb.BULK_DELIVERY_RECONCILE_SQL,
     (pb, "bulk_failure_windows"): pb.BULK_FAILURE_WINDOWS_SQL,
+    (pb, "bulk_retry_latency"): pb.BULK_RETRY_LATENCY_SQL,
     (pr, "review_label_resolve"): pr.REVIEW_LABEL_RESOLVE_SQL,
 }
 
