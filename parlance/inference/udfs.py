@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import numpy as np
@@ -63,26 +64,41 @@ def _chunks(items: Sequence[Any], max_items: int, max_chars: int) -> Iterator[li
         yield group
 
 
+def _run_chunks(call: Callable[[list], list], chunks: list[list], threads: int) -> list[list]:
+    """Results of ``call`` per chunk, in chunk order, with at most ``threads`` in flight."""
+    if threads <= 1 or len(chunks) <= 1:
+        return [call(c) for c in chunks]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return list(pool.map(call, chunks))
+
+
 def chat_column(requests: Column, provider: Any, *, retries: int = 3,
                 backoff_seconds: float = 0.5, max_texts_per_call: int = 32,
-                max_chars_per_call: int = 2_000_000, call_counter: Any = None) -> Column:
-    """Reply column for a request column, one provider reply per non-NULL request."""
+                max_chars_per_call: int = 2_000_000, threads: int = 1,
+                call_counter: Any = None) -> Column:
+    """Reply column for a request column, one provider reply per non-NULL request.
+
+    ``threads`` > 1 sends that many provider calls concurrently within a
+    task (for remote models); replies keep their row order.
+    """
 
     def generate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _build(provider)
+
+        def call(chunk: list) -> list:
+            return with_retries(lambda: model.generate(chunk), retries, backoff_seconds)
+
         try:
             for batch in batches:
                 out = pd.Series([None] * len(batch), index=batch.index, dtype=object)
                 present = batch.notna().to_numpy()
                 texts = batch[present].tolist()
                 positions = np.flatnonzero(present)
-                replies: list[str] = []
-                for group in _chunks(texts, max_texts_per_call, max_chars_per_call):
-                    chunk = [texts[i] for i in group]
-                    replies.extend(with_retries(lambda: model.generate(chunk), retries,
-                                                backoff_seconds))
-                    if call_counter is not None:
-                        call_counter.add(len(chunk))
+                chunks = [[texts[i] for i in g]
+                          for g in _chunks(texts, max_texts_per_call, max_chars_per_call)]
+                replies = [r for part in _run_chunks(call, chunks, threads) for r in part]
+                if call_counter is not None:
+                    call_counter.add(len(texts))
                 if len(replies) != len(texts):
                     raise RuntimeError("chat provider returned a wrong number of replies")
                 out.iloc[positions] = replies
@@ -96,27 +112,34 @@ def chat_column(requests: Column, provider: Any, *, retries: int = 3,
 
 def embed_column(texts: Column, provider: Any, *, retries: int = 3,
                  backoff_seconds: float = 0.5, max_texts_per_request: int = 256,
-                 max_chars_per_request: int = 2_000_000, call_counter: Any = None) -> Column:
+                 max_chars_per_request: int = 2_000_000, threads: int = 1,
+                 call_counter: Any = None) -> Column:
     """Vector column (``array<float>``) for a text column; NULL text gives NULL.
 
-    Texts are sent many per request, bounded by count and characters.  With a
-    ``call_counter`` the number of requests is added to it.
+    Texts are sent many per request, bounded by count and characters, with
+    up to ``threads`` requests in flight per task.  With a ``call_counter``
+    the number of requests is added to it.
     """
 
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _build(provider)
+
+        def call(chunk: list) -> list:
+            vectors = with_retries(lambda: model.embed(chunk), retries, backoff_seconds)
+            if len(vectors) != len(chunk):
+                raise RuntimeError("embedding provider returned a wrong number of vectors")
+            return vectors
+
         try:
             for batch in batches:
                 out = pd.Series([None] * len(batch), index=batch.index, dtype=object)
                 present = np.flatnonzero(batch.notna().to_numpy())
                 values = batch.iloc[present].tolist()
-                for group in _chunks(values, max_texts_per_request, max_chars_per_request):
-                    chunk = [values[i] for i in group]
-                    vectors = with_retries(lambda: model.embed(chunk), retries, backoff_seconds)
-                    if len(vectors) != len(chunk):
-                        raise RuntimeError("embedding provider returned a wrong number of vectors")
-                    if call_counter is not None:
-                        call_counter.add(1)
+                groups = list(_chunks(values, max_texts_per_request, max_chars_per_request))
+                results = _run_chunks(call, [[values[i] for i in g] for g in groups], threads)
+                if call_counter is not None:
+                    call_counter.add(len(groups))
+                for group, vectors in zip(groups, results):
                     for i, vec in zip(group, vectors):
                         out.iat[int(present[i])] = np.asarray(vec, dtype=np.float32)
                 yield out

@@ -104,3 +104,14 @@ def test_rows_and_keys_survive_generation(spark, texts, parts):
     out = generate_static(df, "value", "x", DigestChatModel()).collect()
     assert sorted(r.id for r in out) == list(range(len(texts)))
     assert all((r.output is None) == (texts[r.id] is None) for r in out)
+
+
+def test_threaded_calls_keep_row_order(spark):
+    df = spark.range(0, 700, numPartitions=2).select(F.col("id").cast("string").alias("t"))
+    out = df.select("t", chat_column(F.col("t"), DigestChatModel(), max_texts_per_call=7, threads=4).alias("c"),
+                    embed_column(F.col("t"), DigestEmbeddingModel(3), max_texts_per_request=9,
+                                 threads=4).alias("e"))
+    import hashlib
+    for r in out.collect():
+        assert r.c == "summary:" + hashlib.md5(r.t.encode()).hexdigest()
+        assert list(r.e) == [float(x) for x in DigestEmbeddingModel(3).embed([r.t])[0]]
