@@ -102,3 +102,23 @@ def test_sentiment_model_holdout_accuracy(spark):
     acc = sum(r.predicted == r.label for r in rows) / len(rows)
     assert acc >= 0.75
     assert pred.count() == pr.review_csv_parse(spark, folder).count()
+
+
+def test_retry_latency_edge_cases(spark):
+    from datetime import datetime, timedelta, timezone
+    from parlance.operators.bulk import retry_latency
+    t0 = datetime(2026, 3, 3, tzinfo=timezone.utc)
+
+    def at(s):
+        return t0 + timedelta(seconds=s)
+
+    # Bulk items made up for the test: a success before the first failure does not count,
+    # a document that never succeeds is absent, a stored-twice item counts once.
+    rows = [(1, 0, "a", 201, None, None, at(0), 1), (2, 0, "a", 429, "rej", None, at(10), 1),
+            (3, 0, "a", 503, "unav", None, at(20), 2), (4, 0, "a", 200, None, None, at(31.5), 3),
+            (4, 0, "a", 200, None, None, at(31.5), 3), (5, 0, "b", 400, "map", None, at(5), 1),
+            (6, 1, None, 429, "rej", None, at(6), 1)]
+    df = spark.createDataFrame(rows, "bulk_id long, item_no int, doc_id string, status int, error_type string, "
+                                     "error_reason string, responded_at timestamp, attempt int")
+    got = [(r.doc_id, r.attempts, r.latency_seconds) for r in retry_latency(df).collect()]
+    assert got == [("a", 3, 21.5)]
