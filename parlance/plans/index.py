@@ -9,6 +9,7 @@ from parlance.functions.columns import normalized_user
 from parlance.inference.models import DigestEmbeddingModel
 from parlance.operators import documents as docs_ops
 from parlance.operators import index as ix
+from parlance.sinks.tables import replace_table_contents
 from parlance.sources.tables import read_table
 
 _NORM_USER_SQL = "nullif(lower(trim(user_id)), '')"
@@ -258,3 +259,35 @@ def index_user_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = F.coalesce("documents", F.lit(0))
     return joined.select("user_id", messages.alias("messages"), documents.alias("documents"),
                          F.when(messages > 0, documents / messages).alias("coverage"))
+
+
+def compact_index(spark: SparkSession, table: str, base_dir: str) -> str:
+    """Rewrite a catalog index table without retry duplicates, swapping it atomically."""
+    kept = ix.drop_duplicate_documents(spark.table(table))
+    return replace_table_contents(kept, table, base_dir)
+
+
+def upsert_results_into_index(spark: SparkSession, tables_dir: str, table: str, base_dir: str,
+                              quarantine_path: str, provider=None) -> str:
+    """Merge new model results into a catalog index table by document id.
+
+    Results with a NULL user or output go to the quarantine table; the
+    merged index is written as a new version and swapped in, so running it
+    again with the same input leaves the same contents.
+    """
+    outs = _outputs(spark, tables_dir).dropDuplicates(["result_id"])
+    _, bad = docs_ops.split_null_fields(outs, ["user_id", "output"])
+    bad.write.mode("overwrite").parquet(quarantine_path)
+    new_docs = new_result_documents(spark, tables_dir, provider)
+    merged = ix.upsert_by_id(spark.table(table), new_docs)
+    return replace_table_contents(merged, table, base_dir)
+
+
+def quarantine_invalid_vectors(spark: SparkSession, tables_dir: str, valid_path: str,
+                               quarantine_path: str) -> None:
+    """Write documents with valid vectors on, and invalid ones with their reason aside."""
+    docs = _index(spark, tables_dir)
+    reason = ix.vector_reason(F.col("conversation_vector"))
+    checked = docs.withColumn("reason", reason)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(valid_path)

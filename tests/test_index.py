@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parlance.plans import index as pi
-from tests.conftest import assert_same_rows, duck, odd_dir, tables_dir
+from tests.conftest import assert_same_rows, duck, odd_dir, rows_of, sql_rows, tables_dir
 
 ORACLES = {
     "index_duplicate_documents": pi.INDEX_DUPLICATE_DOCUMENTS_SQL,
@@ -107,3 +107,40 @@ def test_structured_output_edge_cases(spark):
     df = spark.createDataFrame([(t,) for t in texts], "output string")
     got = [tuple(r[0]) for r in df.select(parse_structured_reply(F.col("output"))).collect()]
     assert got == [_parse_reply(t) for t in texts]
+
+
+def test_compaction_swaps_the_table_atomically(spark, tmp_path):
+    from parlance.sinks.tables import replace_table_contents
+    folder = tables_dir("sf0.01")
+    src = spark.read.parquet(f"{folder}/index_documents.parquet")
+    first = replace_table_contents(src, "index_compaction_test", str(tmp_path / "ix"))
+    assert spark.table("index_compaction_test").count() == src.count()
+    second = pi.compact_index(spark, "index_compaction_test", str(tmp_path / "ix"))
+    assert first != second
+    want = duck(folder).execute(f"SELECT count(*) FROM ({pi.INDEX_DEDUP_COMPACT_SQL})").fetchall()[0][0]
+    assert spark.table("index_compaction_test").count() == want
+    assert spark.read.parquet(first).count() == src.count()
+
+
+def test_upsert_job_is_idempotent_and_quarantines(spark, tmp_path):
+    from parlance.inference.models import DigestEmbeddingModel
+    from parlance.sinks.tables import replace_table_contents
+    folder = tables_dir("sf0.01")
+    replace_table_contents(spark.read.parquet(f"{folder}/index_documents.parquet"), "index_upsert_test",
+                           str(tmp_path / "ix"))
+    for _ in range(2):
+        pi.upsert_results_into_index(spark, folder, "index_upsert_test", str(tmp_path / "ix"),
+                                     str(tmp_path / "q"), DigestEmbeddingModel(1536))
+    got = rows_of(spark.table("index_upsert_test"))
+    assert got == sql_rows(folder, pi.INDEX_UPSERT_BY_ID_SQL)
+    bad = spark.read.parquet(str(tmp_path / "q"))
+    assert bad.where("user_id is not null and output is not null").count() == 0
+
+
+def test_vector_quarantine_splits_rows(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    pi.quarantine_invalid_vectors(spark, folder, str(tmp_path / "ok"), str(tmp_path / "bad"))
+    ok = spark.read.parquet(str(tmp_path / "ok")).count()
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    assert ok + bad.count() == spark.read.parquet(f"{folder}/index_documents.parquet").count()
+    assert bad.where("reason is null").count() == 0

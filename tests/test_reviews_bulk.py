@@ -122,3 +122,22 @@ def test_retry_latency_edge_cases(spark):
                                      "error_reason string, responded_at timestamp, attempt int")
     got = [(r.doc_id, r.attempts, r.latency_seconds) for r in retry_latency(df).collect()]
     assert got == [("a", 3, 21.5)]
+
+
+def test_followup_tables_split_retry_and_dead_letter(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    pb.write_delivery_followups(spark, folder, str(tmp_path / "retry"), str(tmp_path / "dead"))
+    states = {r.doc_id: r.final_state for r in pb.bulk_delivery_reconcile(spark, folder).collect()}
+    retry = {r.doc_id for r in spark.read.parquet(str(tmp_path / "retry")).collect()}
+    dead = {r.doc_id for r in spark.read.parquet(str(tmp_path / "dead")).collect()}
+    assert retry == {d for d, s in states.items() if s == "retry"}
+    assert dead == {d for d, s in states.items() if s == "failed"}
+
+
+def test_review_parse_writes_reviews_and_quarantine(spark, tmp_path):
+    folder = tables_dir("sf0.01")
+    pr.parse_and_quarantine(spark, folder, str(tmp_path / "reviews"), str(tmp_path / "bad"))
+    assert spark.read.parquet(str(tmp_path / "reviews")).count() == pr.review_csv_parse(spark, folder).count()
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    assert bad.count() == pr.review_csv_quarantine(spark, folder).count()
+    assert bad.where("reason is null").count() == 0
