@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from parlance.functions.columns import normalized_user, utc_date
-from parlance.operators.messages import DELIVERY_ORDER, first_delivery
+from parlance.operators.messages import first_delivery
 from parlance.sources.tables import CONVERSATION_MESSAGES_SCHEMA
 from parlance.streaming.sources import trigger_kwargs
 from parlance.streaming.state import BATCH_COL, read_state, write_batch
@@ -45,41 +48,60 @@ def land_messages(stream: DataFrame, table_path: str, checkpoint: str,
             .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
 
 
-_KEY_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
-                            T.StructField("received_at", T.TimestampType()),
-                            T.StructField("delivery_attempt", T.IntegerType())])
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def dedup_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Keep each message's earliest delivery seen so far.
+class EarliestDelivery(StatefulProcessor):
+    """Keyed state per message id: the earliest (received_at, delivery_attempt) emitted.
 
-    The batch's best delivery per message is compared with the best already
-    kept (only its three key columns are read); it is written when the
-    message is new or this delivery is earlier.
+    A delivery is emitted when its message is new or it is earlier than the
+    one already emitted; everything else is dropped.  State holds two small
+    numbers per message, never the payload.
     """
-    spark = batch.sparkSession
-    best = first_delivery(batch)
-    kept = (read_state(spark, table, CONVERSATION_MESSAGES_SCHEMA, batch_id)
-            .select("message_id", "received_at", "delivery_attempt")
-            .groupBy("message_id")
-            .agg(F.min(F.struct(*DELIVERY_ORDER)).alias("_kept")))
-    mine = F.struct(*[F.col(c) for c in DELIVERY_ORDER])
-    fresh = (best.join(kept, "message_id", "left")
-             .where(F.col("_kept").isNull() | (mine < F.col("_kept"))).drop("_kept"))
-    write_batch(fresh.select(*CONVERSATION_MESSAGES_SCHEMA.names), table, batch_id)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.best = handle.getValueState("best", T.StructType([
+            T.StructField("received_us", T.LongType()), T.StructField("attempt", T.IntegerType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        first = batch.sort_values(["received_at", "delivery_attempt"], kind="stable").head(1)
+        candidate = (int(pd.Timestamp(first["received_at"].iloc[0]).value // 1000),
+                     int(first["delivery_attempt"].iloc[0]))
+        if self.best.exists():
+            kept = tuple(self.best.get())
+            if kept <= candidate:
+                return
+        self.best.update(candidate)
+        yield first
+
+    def close(self) -> None:
+        return None
 
 
 def dedup_messages(stream: DataFrame, table: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Stream redeliveries and repeated rows away; see ``deduplicated_messages``."""
-    return (stream.writeStream.foreachBatch(lambda df, bid: dedup_batch(df, bid, table))
-            .option("checkpointLocation", checkpoint)
+    """Stream redeliveries and repeated rows away, keeping each message's earliest delivery.
+
+    Built on keyed state (``transformWithStateInPandas`` with the RocksDB
+    state store, which this sets on the session): each micro-batch touches
+    only the state of its own message ids.  Output goes to a Parquet file
+    sink, exactly once across restarts; a later-arriving earlier delivery
+    adds a row that ``deduplicated_messages`` prefers.
+    """
+    spark = stream.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    kept = stream.groupBy("message_id").transformWithStateInPandas(
+        statefulProcessor=EarliestDelivery(), outputStructType=CONVERSATION_MESSAGES_SCHEMA,
+        outputMode="Append", timeMode="None")
+    return (kept.writeStream.format("parquet").option("path", table)
+            .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
 
 
 def deduplicated_messages(spark: SparkSession, table: str) -> DataFrame:
     """One row per message id: the earliest delivery kept by the stream."""
-    return first_delivery(read_state(spark, table, CONVERSATION_MESSAGES_SCHEMA).drop(BATCH_COL))
+    return first_delivery(spark.read.schema(CONVERSATION_MESSAGES_SCHEMA).parquet(table))
 
 
 def distinct_count_batch(batch: DataFrame, batch_id: int, state_dir: str, group_col: str,
