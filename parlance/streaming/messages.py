@@ -14,7 +14,7 @@ from parlance.functions.columns import normalized_user, utc_date
 from parlance.operators.messages import first_delivery
 from parlance.sources.tables import CONVERSATION_MESSAGES_SCHEMA
 from parlance.streaming.sources import trigger_kwargs
-from parlance.streaming.state import BATCH_COL, read_state, write_batch
+from parlance.streaming.state import write_batch
 
 # Columns the message table promises never to be NULL; a row without one
 # does not fit the landing schema.
@@ -104,38 +104,65 @@ def deduplicated_messages(spark: SparkSession, table: str) -> DataFrame:
     return first_delivery(spark.read.schema(CONVERSATION_MESSAGES_SCHEMA).parquet(table))
 
 
-def distinct_count_batch(batch: DataFrame, batch_id: int, state_dir: str, group_col: str,
-                         group: F.Column, item_col: str, row_aggs: dict) -> None:
-    """Per-batch partials of a running distinct count per group.
+class FirstSeen(StatefulProcessor):
+    """Keyed state per (group, item): whether the item was already counted.
 
-    Pairs (group, item) not seen in earlier batches are appended to a pairs
-    table and counted; ``row_aggs`` (name -> aggregate over all rows of the
-    batch) are written alongside.  The final result sums and merges the
-    partials (see ``merge_partials``).
+    Emits one row per key and micro-batch: the group, 1 if the item is new
+    (else 0), the number of rows and the latest publishing time seen.
     """
-    spark = batch.sparkSession
-    rows = batch.withColumn(group_col, group).where(F.col(group_col).isNotNull())
-    pair_schema = T.StructType([T.StructField(group_col, rows.schema[group_col].dataType),
-                                T.StructField(item_col, rows.schema[item_col].dataType)])
-    seen = read_state(spark, f"{state_dir}/pairs", pair_schema, batch_id).drop(BATCH_COL)
-    new_pairs = rows.select(group_col, item_col).distinct().join(seen, [group_col, item_col],
-                                                                 "left_anti")
-    write_batch(new_pairs, f"{state_dir}/pairs", batch_id)
-    pairs = spark.read.parquet(f"{state_dir}/pairs/{BATCH_COL}={batch_id}")
-    counted = pairs.groupBy(group_col).agg(F.count(F.lit(1)).alias("_new"))
-    partial = rows.groupBy(group_col).agg(*[agg.alias(name) for name, agg in row_aggs.items()])
-    write_batch(partial.join(counted, group_col, "left")
-                .withColumn("_new", F.coalesce("_new", F.lit(0))), f"{state_dir}/partials", batch_id)
+
+    def __init__(self, group_col: str):
+        self.group_col = group_col
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", T.StructType([T.StructField("s", T.BooleanType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        new = 0 if self.seen.exists() else 1
+        if new:
+            self.seen.update((True,))
+        yield pd.DataFrame({self.group_col: [key[0]], "_new": [new], "deliveries": [len(batch)],
+                            "last_published": [batch["published_at"].max()]})
+
+    def close(self) -> None:
+        return None
+
+
+def distinct_count_query(stream: DataFrame, group_col: str, group: F.Column, item_col: str,
+                         state_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Running distinct items per group, plus rows and latest publishing time.
+
+    Keyed state per (group, item) marks counted items (spread over items, so
+    a hot group is not one task); each micro-batch folds the emitted rows
+    into per-group partials written under its batch id.  Results come from
+    summing the partials.
+    """
+    spark = stream.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    keyed = stream.withColumn(group_col, group).where(F.col(group_col).isNotNull())
+    out_schema = T.StructType([keyed.schema[group_col], T.StructField("_new", T.LongType()),
+                               T.StructField("deliveries", T.LongType()),
+                               T.StructField("last_published", T.TimestampType())])
+    flagged = keyed.groupBy(group_col, item_col).transformWithStateInPandas(
+        statefulProcessor=FirstSeen(group_col), outputStructType=out_schema,
+        outputMode="Append", timeMode="None")
+
+    def fold(df: DataFrame, micro_batch: int) -> None:
+        write_batch(df.groupBy(group_col).agg(F.sum("_new").alias("_new"),
+                                             F.sum("deliveries").alias("deliveries"),
+                                             F.max("last_published").alias("last_published")),
+                    f"{state_dir}/partials", micro_batch)
+
+    return (flagged.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
 
 
 def user_message_counts_query(stream: DataFrame, state_dir: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Running distinct messages and last publishing time per normalised user."""
-    def run(df: DataFrame, bid: int) -> None:
-        distinct_count_batch(df, bid, state_dir, "user_id", normalized_user("user_id"),
-                             "message_id", {"last_published": F.max("published_at")})
-    return (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
+    return distinct_count_query(stream, "user_id", normalized_user("user_id"), "message_id",
+                                state_dir, checkpoint, trigger)
 
 
 def user_message_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -147,12 +174,8 @@ def user_message_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 def hourly_volume_query(stream: DataFrame, state_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Distinct messages and deliveries per UTC publishing hour; late rows count in their hour."""
-    def run(df: DataFrame, bid: int) -> None:
-        distinct_count_batch(df, bid, state_dir, "window_start",
-                             F.window("published_at", "1 hour").start, "message_id",
-                             {"deliveries": F.count(F.lit(1))})
-    return (stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
+    return distinct_count_query(stream, "window_start", F.window("published_at", "1 hour").start,
+                                "message_id", state_dir, checkpoint, trigger)
 
 
 def hourly_volume(spark: SparkSession, state_dir: str) -> DataFrame:
