@@ -1,8 +1,8 @@
 """The main job as a stream: summarise, embed and index each delivery as it arrives.
 
-Per micro-batch: the latest delivery of each message in the batch, if it is
-later than the delivery already indexed for that message, is paired with the
-summary prompt in force at its receipt (prompt reloads apply without a
+Keyed state per message id passes on, per micro-batch, the latest delivery
+of each message if it is later than the one already handled; it is paired
+with the summary prompt in force at its receipt (prompt reloads apply without a
 restart); deliveries with no value, no user or an empty prompt go
 to a quarantine table; the rest are summarised, embedded and bulk-indexed
 with ``doc_id`` = message id, so a later redelivery or a replayed batch
@@ -14,49 +14,70 @@ from __future__ import annotations
 
 from typing import Any
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from parlance.functions.columns import folded_user, iso_millis, render_request
 from parlance.inference.models import DigestChatModel, DigestEmbeddingModel
 from parlance.inference.udfs import chat_column, embed_column
 from parlance.operators import prompts as pr
-from parlance.operators.messages import last_delivery
 from parlance.plans.pipeline import spread_for_inference
 from parlance.sinks.search_index import write_documents
 from parlance.streaming.prompts import _mark
 from parlance.streaming.sources import trigger_kwargs
-from parlance.streaming.state import read_state, write_batch
-
-
-_INDEXED_SCHEMA = T.StructType([T.StructField("message_id", T.LongType()),
-                                T.StructField("received_at", T.TimestampType()),
-                                T.StructField("delivery_attempt", T.IntegerType())])
+from parlance.sources.tables import CONVERSATION_MESSAGES_SCHEMA
+from parlance.streaming.messages import ROCKSDB_PROVIDER
+from parlance.streaming.state import write_batch
 
 
-def newer_than_indexed(latest: DataFrame, micro_batch: int, state_dir: str) -> DataFrame:
-    """Deliveries later than the one already indexed for their message (or first seen).
+class LatestDelivery(StatefulProcessor):
+    """Keyed state per message id: the latest (received_at, delivery_attempt) handled.
 
-    Only the three key columns of earlier batches are read, so a late,
+    Per micro-batch, the message's latest delivery is emitted only when it is
+    later than the one already handled (indexed or quarantined), so a late,
     older redelivery neither overwrites a newer document nor costs a call.
     """
-    indexed = (read_state(latest.sparkSession, f"{state_dir}/indexed", _INDEXED_SCHEMA, micro_batch)
-               .groupBy("message_id")
-               .agg(F.max(F.struct("received_at", "delivery_attempt")).alias("_done")))
-    mine = F.struct("received_at", "delivery_attempt")
-    return (latest.join(indexed, "message_id", "left")
-            .where(F.col("_done").isNull() | (mine > F.col("_done"))).drop("_done"))
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.done = handle.getValueState("done", T.StructType([
+            T.StructField("received_us", T.LongType()), T.StructField("attempt", T.IntegerType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True)
+        last = batch.sort_values(["received_at", "delivery_attempt"], kind="stable").tail(1)
+        candidate = (int(pd.Timestamp(last["received_at"].iloc[0]).value // 1000),
+                     int(last["delivery_attempt"].iloc[0]))
+        if self.done.exists() and tuple(self.done.get()) >= candidate:
+            return
+        self.done.update(candidate)
+        yield last
+
+    def close(self) -> None:
+        return None
 
 
 def insights_batch(batch: DataFrame, micro_batch: int, poll_log_path: str, state_dir: str,
                    index_options: dict[str, str], chat: Any, embed: Any) -> None:
     spark = batch.sparkSession
+    # The batch feeds two writes (quarantine and index); keep it for both.
+    batch = batch.persist()
+    try:
+        _process(batch, micro_batch, poll_log_path, state_dir, index_options, chat, embed)
+    finally:
+        batch.unpersist()
+
+
+def _process(batch: DataFrame, micro_batch: int, poll_log_path: str, state_dir: str,
+             index_options: dict[str, str], chat: Any, embed: Any) -> None:
+    spark = batch.sparkSession
     log = spark.read.parquet(poll_log_path)
     mark = _mark(spark, f"{state_dir}/marks", micro_batch, log)
-    latest = newer_than_indexed(last_delivery(batch), micro_batch, state_dir)
-    timed = pr.prompt_at(latest, "received_at", log.where(F.col("poll_id") <= mark))
+    timed = pr.prompt_at(batch, "received_at", log.where(F.col("poll_id") <= mark))
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.col("user_id").isNull(), "null_user")
               .when(F.coalesce(F.col("prompt"), F.lit("")) == "", "empty_prompt"))
@@ -72,9 +93,6 @@ def insights_batch(batch: DataFrame, micro_batch: int, poll_log_path: str, state
                              iso_millis(F.current_timestamp()).alias("conversation_at"),
                              "conversation",
                              embed_column(F.col("conversation"), embed).alias("conversation_vector"))
-    write_batch(checked.where(F.col("reason").isNull())
-                .select("message_id", "received_at", "delivery_attempt"),
-                f"{state_dir}/indexed", micro_batch)
     write_documents(docs, index_options, id_col="doc_id")
 
 
@@ -84,7 +102,12 @@ def insights_query(messages: DataFrame, poll_log_path: str, state_dir: str, chec
     """Start the streaming insight job (default trigger: every minute)."""
     chat = chat or DigestChatModel()
     embed = embed or DigestEmbeddingModel(1536)
-    return (messages.writeStream
+    spark = messages.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    newer = messages.groupBy("message_id").transformWithStateInPandas(
+        statefulProcessor=LatestDelivery(), outputStructType=CONVERSATION_MESSAGES_SCHEMA,
+        outputMode="Append", timeMode="None")
+    return (newer.writeStream
             .foreachBatch(lambda df, bid: insights_batch(df, bid, poll_log_path, state_dir,
                                                          index_options, chat, embed))
             .option("checkpointLocation", checkpoint)
