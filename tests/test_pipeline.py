@@ -136,3 +136,23 @@ def test_catalog_lookup_is_a_broadcast_join(spark):
     from parlance.plans import prompts as pr
     plan = pr.generate_routed(spark, tables_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_embed_and_index_results_documents(spark):
+    folder = tables_dir("sf0.01")
+    docs = pp.embed_and_index_results(spark, folder).collect()
+    rows = duck(folder).execute("SELECT user_id, output FROM model_outputs "
+                                "WHERE user_id IS NOT NULL AND output IS NOT NULL").fetchall()
+    assert sorted((d.user_id, d.conversation) for d in docs) == sorted(rows)
+    assert len({d.conversation_at for d in docs}) == 1
+    for d in docs[:10]:
+        assert np.array_equal(np.asarray(d.conversation_vector, dtype=np.float32), _emb(d.conversation, 1536))
+
+
+def test_build_index_document_rejects_name_the_null_field(spark):
+    from parlance.plans import index as pi
+    folder = tables_dir("sf0.01")
+    got = sorted((r.result_id, r.null_field) for r in pi.build_index_document_rejects(spark, folder).collect())
+    want = sorted((rid, "user_id" if user is None else "output") for rid, user, out in duck(folder).execute(
+        "SELECT result_id, user_id, output FROM model_outputs WHERE user_id IS NULL OR output IS NULL").fetchall())
+    assert got == want and got
