@@ -115,3 +115,26 @@ def test_threaded_calls_keep_row_order(spark):
     for r in out.collect():
         assert r.c == "summary:" + hashlib.md5(r.t.encode()).hexdigest()
         assert list(r.e) == [float(x) for x in DigestEmbeddingModel(3).embed([r.t])[0]]
+
+
+def test_hosted_providers_map_requests_and_replies(monkeypatch):
+    from parlance.inference import models
+
+    sent = []
+
+    def fake_post(url, payload, api_key, timeout):
+        # Stands in for the HTTP call; the replies are made up for the test.
+        sent.append((url, payload, api_key))
+        if url.endswith("/chat/completions"):
+            return {"choices": [{"message": {"content": "re: " + payload["messages"][0]["content"]}}]}
+        return {"data": [{"index": i, "embedding": [float(i), 0.5]} for i in reversed(range(len(payload["input"])))]}
+
+    monkeypatch.setattr(models, "_post_json", fake_post)
+    monkeypatch.setenv("TEST_ONLY_KEY", "not-a-real-key")
+    chat = models.HostedChatModel(api_key_env="TEST_ONLY_KEY", base_url="http://unused")
+    assert chat.generate(["a", "b"]) == ["re: a", "re: b"]
+    emb = models.HostedEmbeddingModel(dimension=2, api_key_env="TEST_ONLY_KEY", base_url="http://unused")
+    vecs = emb.embed(["x", "y", "z"])
+    assert [v.tolist() for v in vecs] == [[0.0, 0.5], [1.0, 0.5], [2.0, 0.5]]
+    assert sent[0][0] == "http://unused/chat/completions" and sent[0][2] == "not-a-real-key"
+    assert sent[-1][1]["model"] == "text-embedding-3-small" and sent[-1][1]["dimensions"] == 2
