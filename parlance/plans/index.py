@@ -9,6 +9,7 @@ from parlance.functions.columns import normalized_user
 from parlance.inference.models import DigestEmbeddingModel
 from parlance.operators import documents as docs_ops
 from parlance.operators import index as ix
+from parlance.operators.generate import spread_for_inference
 from parlance.sinks.tables import replace_table_contents
 from parlance.sources.tables import read_table
 
@@ -193,7 +194,8 @@ def stamp_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def embed_keyed(spark: SparkSession, tables_dir: str, provider=None) -> DataFrame:
     """Each model output embedded, keyed by result id."""
-    outs = _outputs(spark, tables_dir).select("result_id", F.col("output").alias("input_element"))
+    outs = spread_for_inference(
+        _outputs(spark, tables_dir).select("result_id", F.col("output").alias("input_element")))
     return docs_ops.embed_keyed(outs, "input_element", provider or DigestEmbeddingModel(8))
 
 
@@ -201,13 +203,13 @@ def embed_distinct_texts(spark: SparkSession, tables_dir: str, provider=None) ->
     """Each distinct model output embedded once, with how often it is used."""
     texts = (_outputs(spark, tables_dir).where(F.col("output").isNotNull())
              .groupBy(F.col("output").alias("text")).agg(F.count(F.lit(1)).alias("uses")))
-    return docs_ops.embed_keyed(texts, "text", provider or DigestEmbeddingModel(8))
+    return docs_ops.embed_keyed(spread_for_inference(texts), "text", provider or DigestEmbeddingModel(8))
 
 
 def _shaped_results(spark: SparkSession, tables_dir: str, provider) -> tuple[DataFrame, DataFrame]:
     outs = _outputs(spark, tables_dir)
     good, bad = docs_ops.split_null_fields(outs, ["user_id", "output"])
-    shaped = ix.keyed_documents(good, provider, time=F.col("produced_at"))
+    shaped = ix.keyed_documents(spread_for_inference(good), provider, time=F.col("produced_at"))
     return shaped, bad
 
 
@@ -227,8 +229,8 @@ def new_result_documents(spark: SparkSession, tables_dir: str, provider=None) ->
     """One document per distinct result id with a user and an output; id = result id."""
     outs = _outputs(spark, tables_dir).dropDuplicates(["result_id"])
     good, _ = docs_ops.split_null_fields(outs, ["user_id", "output"])
-    return ix.keyed_documents(good, provider or DigestEmbeddingModel(1536), id_col="result_id",
-                              time=F.col("produced_at"))
+    return ix.keyed_documents(spread_for_inference(good), provider or DigestEmbeddingModel(1536),
+                              id_col="result_id", time=F.col("produced_at"))
 
 
 def index_upsert_by_id(spark: SparkSession, tables_dir: str, provider=None) -> DataFrame:

@@ -19,6 +19,7 @@ from parlance.functions.columns import folded_user, iso_millis, render_request
 from parlance.inference.models import DigestChatModel, DigestEmbeddingModel
 from parlance.inference.udfs import chat_column, embed_column
 from parlance.operators import documents as docs_ops
+from parlance.operators.generate import spread_for_inference
 from parlance.operators import messages as msg
 from parlance.operators import prompts as pr
 from parlance.session import new_work_dir
@@ -28,16 +29,6 @@ from parlance.sources.tables import read_table
 INDEX_NAME = "user_insights"
 
 
-def spread_for_inference(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin rows over ``partitions`` tasks before model calls.
-
-    The provider load is running tasks x calls per task, so this sets the
-    concurrency; small inputs otherwise sit in one task.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n)
-
-
 def summarize_and_embed(df: DataFrame, input_col: str, instruction: Column, chat: Any,
                         embed: Any, conversation_at: Column,
                         partitions: int | None = None) -> DataFrame:

@@ -272,8 +272,8 @@ def apply_output_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generate_static(spark: SparkSession, tables_dir: str, provider=None) -> DataFrame:
     """One chat call per message with the fixed summary instruction."""
-    df = _messages(spark, tables_dir).select("message_id", "delivery_attempt",
-                                             F.col("value").alias("input_element"))
+    df = gen.spread_for_inference(_messages(spark, tables_dir).select(
+        "message_id", "delivery_attempt", F.col("value").alias("input_element")))
     return gen.generate_static(df, "input_element", STATIC_INSTRUCTION,
                                provider or DigestChatModel())
 
@@ -281,8 +281,8 @@ def generate_static(spark: SparkSession, tables_dir: str, provider=None) -> Data
 def generate_dynamic(spark: SparkSession, tables_dir: str, provider=None) -> DataFrame:
     """One chat call per message with the summary prompt file read once; empty fails."""
     prompt = pr.current_prompt(_prompt_files(spark, tables_dir))
-    df = _messages(spark, tables_dir).select("message_id", "delivery_attempt",
-                                             F.col("value").alias("input_element"))
+    df = gen.spread_for_inference(_messages(spark, tables_dir).select(
+        "message_id", "delivery_attempt", F.col("value").alias("input_element")))
     return gen.generate_with_prompt_column(df, "input_element", prompt,
                                            provider or DigestChatModel(), require_prompt=True)
 
@@ -290,7 +290,8 @@ def generate_dynamic(spark: SparkSession, tables_dir: str, provider=None) -> Dat
 def generate_routed(spark: SparkSession, tables_dir: str, provider=None) -> DataFrame:
     """One chat call per request with the prompt its key names in the current catalog."""
     catalog = pr.current_catalog(_prompt_files(spark, tables_dir))
-    df = _requests(spark, tables_dir).select("request_id", "user_id", "prompt_key", "value")
+    df = gen.spread_for_inference(
+        _requests(spark, tables_dir).select("request_id", "user_id", "prompt_key", "value"))
     return (gen.generate_routed(df, "value", catalog, provider or DigestChatModel())
             .select("request_id", "user_id", "prompt_key", "value", "prompt_found", "output"))
 
@@ -298,8 +299,8 @@ def generate_routed(spark: SparkSession, tables_dir: str, provider=None) -> Data
 def document_insights_by_lang(spark: SparkSession, tables_dir: str, provider=None) -> DataFrame:
     """Each shared document answered with the catalog prompt named after its language."""
     catalog = pr.current_catalog(_prompt_files(spark, tables_dir))
-    docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", "text", F.concat(F.col("lang"), F.lit(".txt")).alias("prompt_key"))
+    docs = gen.spread_for_inference(read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.concat(F.col("lang"), F.lit(".txt")).alias("prompt_key")))
     return (gen.generate_routed(docs, "text", catalog, provider or DigestChatModel())
             .select("doc_id", "prompt_key", "prompt_found", "output"))
 
@@ -363,5 +364,6 @@ def summary_reprocess_on_prompt_change(spark: SparkSession, tables_dir: str,
     current = pr.latest_poll(files).where(F.col("path") == pr.SUMMARY_PROMPT_PATH) \
         .agg(F.max("content")).scalar()
     stale = timed.where(F.col("used").isNull() | current.isNull() | (F.col("used") != current))
-    out = gen.generate_with_prompt_column(stale, "value", current, provider or DigestChatModel())
+    out = gen.generate_with_prompt_column(gen.spread_for_inference(stale), "value", current,
+                                          provider or DigestChatModel())
     return out.select("message_id", F.col("poll_id").alias("used_poll_id"), "output")

@@ -26,7 +26,7 @@ from parlance.functions.columns import folded_user, iso_millis, render_request
 from parlance.inference.models import DigestChatModel, DigestEmbeddingModel
 from parlance.inference.udfs import chat_column, embed_column
 from parlance.operators import prompts as pr
-from parlance.plans.pipeline import spread_for_inference
+from parlance.operators.generate import spread_for_inference
 from parlance.sinks.search_index import write_documents
 from parlance.streaming.prompts import _mark
 from parlance.streaming.sources import trigger_kwargs
