@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parlance.functions.columns import folded_user, iso_millis, render_request
-from parlance.inference.models import DigestChatModel, DigestEmbeddingModel
+from parlance.inference.models import (DigestChatModel, DigestEmbeddingModel, HostedChatModel,
+                                       HostedEmbeddingModel)
 from parlance.inference.udfs import chat_column, embed_column
 from parlance.operators import documents as docs_ops
 from parlance.operators.generate import spread_for_inference
@@ -72,6 +73,33 @@ def conversation_insights_batch(spark: SparkSession, tables_dir: str) -> DataFra
                              read_table(spark, tables_dir, "prompt_files"))
 
 
+def conversation_insights_hosted(spark: SparkSession, tables_dir: str,
+                                 chat_model: str = "gpt-4o-mini",
+                                 embedding_model: str = "text-embedding-3-small",
+                                 api_key_env: str = "OPENAI_API_KEY",
+                                 threads_per_task: int = 4) -> DataFrame:
+    """The main job's documents with real hosted chat and embedding models.
+
+    Needs network access from the executors and the API key in their
+    environment; concurrency is task slots x ``threads_per_task``.
+    """
+    messages = read_table(spark, tables_dir, "conversation_messages")
+    good, _ = indexable_messages(messages)
+    instruction = pr.guard_empty_prompt(pr.current_prompt(read_table(spark, tables_dir, "prompt_files")),
+                                        "summary prompt is empty or missing")
+    chat = HostedChatModel(model=chat_model, api_key_env=api_key_env)
+    embed = HostedEmbeddingModel(model=embedding_model, api_key_env=api_key_env)
+    rows = spread_for_inference(good.select(F.col("message_id").cast("string").alias("doc_id"),
+                                            folded_user("user_id").alias("user_id"), "value"))
+    summarized = rows.withColumn("conversation", chat_column(
+        render_request("value", instruction), chat, threads=threads_per_task))
+    return summarized.select("doc_id", "user_id",
+                             iso_millis(F.current_timestamp()).alias("conversation_at"),
+                             "conversation",
+                             embed_column(F.col("conversation"), embed, threads=threads_per_task)
+                             .alias("conversation_vector"))
+
+
 def run_conversation_insights_batch(spark: SparkSession, tables_dir: str,
                                     index_options: dict[str, str], quarantine_path: str,
                                     chat: Any = None, embed: Any = None) -> None:
