@@ -166,6 +166,11 @@ def centroids_within(vector: Column, centroids: np.ndarray, margin: float) -> Co
     return within(vector)
 
 
+def distinct_vectors(df: DataFrame, col: str) -> int:
+    """Number of distinct vectors, counted on 64-bit hashes (8 bytes shuffled per row)."""
+    return df.agg(F.count_distinct(F.xxhash64(col))).collect()[0][0]
+
+
 def kmeans_model(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 20,
                  tol: float = 1e-4):
     """Spark ML k-means on an ``array<float>`` column named ``vector``."""
@@ -272,7 +277,7 @@ def kmeans_clusters(index_docs: DataFrame, k: int = 12, dimension: int = INDEX_D
     those centroids.
     """
     docs = prepare_documents(index_docs, dimension)
-    distinct = docs.select("vector").distinct().count()
+    distinct = distinct_vectors(docs, "vector")
     model = kmeans_model(docs, max(1, min(k, distinct)), seed, max_iter=200, tol=0.0)
     assigned = (model.transform(docs.withColumn("features", array_to_vector("vector")))
                 .select("doc_id", "vector", "cluster"))
@@ -300,7 +305,7 @@ def near_duplicate_pairs(index_docs: DataFrame, threshold: float = 0.98, blocks:
     """
     radius = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
     docs = with_unit(prepare_documents(index_docs, dimension), "vector", "unit")
-    distinct = docs.select("unit").distinct().count()
+    distinct = distinct_vectors(docs, "unit")
     wanted = blocks or max(16, int(round(math.sqrt(distinct))))
     model = kmeans_model(docs.select(F.col("unit").alias("vector")), max(1, min(wanted, distinct)),
                          seed)
