@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from parlance.functions.columns import folded_user
 from parlance.operators.index import INDEX_DIMENSION, mean_vector, valid_vectors
+from parlance.operators.lookup import lookup_join
 
 _SCORED = T.StructType([T.StructField("query_id", T.LongType()),
                         T.StructField("doc_id", T.StringType()),
@@ -77,10 +78,18 @@ def _scope(user: Column) -> Column:
     return F.when(user.isNull(), F.lit("")).otherwise(F.concat(F.lit("="), user))
 
 
-def _doc_copies(docs: DataFrame) -> DataFrame:
-    """Each document in the all-users scope and in its own user's scope."""
-    return docs.select("doc_id", "vector", "bucket",
-                       F.explode(F.array(F.lit(""), _scope(F.col("user")))).alias("scope"))
+def _doc_copies(docs: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Each document in the all-users scope and in its own user's scope.
+
+    With ``requests``, only copies for scopes some request searches are kept
+    (a semi-join against the small set of request scopes), so vectors are
+    not shuffled into scopes nobody asks for.
+    """
+    copies = docs.select("doc_id", "vector", "bucket",
+                         F.explode(F.array(F.lit(""), _scope(F.col("user")))).alias("scope"))
+    if requests is None:
+        return copies
+    return lookup_join(copies, requests.select("scope").distinct(), ["scope"], how="left_semi")
 
 
 def _rank(scored: DataFrame, requests: DataFrame) -> DataFrame:
@@ -134,7 +143,7 @@ def knn_exact(search_requests: DataFrame, index_docs: DataFrame, shards: int | N
         "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int"))
     requests = prepare_requests(search_requests)
     copies = requests.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    return _rank(_search(copies, _doc_copies(docs)), requests)
+    return _rank(_search(copies, _doc_copies(docs, requests)), requests)
 
 
 def nearest_centroids(vector: Column, centroids: np.ndarray, probes: int = 1) -> Column:
@@ -222,11 +231,11 @@ def knn_ivf(search_requests: DataFrame, index_docs: DataFrame, lists: int | None
              .withColumn("bucket", F.col("_list") * n
                          + F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int"))
              .drop("_c", "unit").persist())
-    copies_docs = _doc_copies(filed)
+    requests = prepare_requests(search_requests)
+    copies_docs = _doc_copies(filed, requests)
     sizes = copies_docs.groupBy("scope", F.floor(F.col("bucket") / n).cast("int").alias("_list")) \
         .agg(F.count(F.lit(1)).alias("_n"))
     radius = filed.groupBy("_list").agg(F.max("_r").alias("_radius"))
-    requests = prepare_requests(search_requests)
     order = (with_unit(requests, "query_vector", "_qunit").select("query_id", "scope", "k", F.posexplode(
         centroid_order(F.col("_qunit"), cents)).alias("_pos", "_c"))
         .select("query_id", "scope", "k", "_pos", F.col("_c.list").alias("_list"),
