@@ -76,8 +76,18 @@ def insight_timeline(docs: DataFrame, bucket_chars: int = 16) -> DataFrame:
 
 
 def vector_reason(vector: Column, dimension: int = INDEX_DIMENSION) -> Column:
-    """'wrong_dimension', 'not_finite' or NULL for a valid vector."""
-    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+    """'wrong_dimension', 'not_finite' or NULL for a valid vector.
+
+    Built from code-generated array functions rather than a per-element
+    lambda: NaN sorts above every number, so it shows as the array maximum;
+    +/-infinity shows as the maximum or minimum; NULL elements show as a
+    shorter compacted array.
+    """
+    top = F.array_max(vector)
+    bottom = F.array_min(vector)
+    inf = F.lit(float("inf"))
+    bad = (F.isnan(top) | (top == inf) | (bottom == -inf)
+           | (F.size(F.array_compact(vector)) < F.size(vector)))
     return (F.when(F.size(vector) != dimension, "wrong_dimension")
             .when(bad, "not_finite"))
 

@@ -144,3 +144,19 @@ def test_vector_quarantine_splits_rows(spark, tmp_path):
     bad = spark.read.parquet(str(tmp_path / "bad"))
     assert ok + bad.count() == spark.read.parquet(f"{folder}/index_documents.parquet").count()
     assert bad.where("reason is null").count() == 0
+
+
+def test_vector_reasons_on_made_up_vectors(spark):
+    from parlance.operators.index import validate_vectors
+    from pyspark.sql import types as T
+    base = [0.5] * 4
+    # Vectors made up for the test: NaN, infinities, a NULL element, wrong sizes.
+    rows = [("ok", base), ("nan", base[:3] + [float("nan")]), ("pinf", [float("inf")] + base[1:]),
+            ("ninf", base[:2] + [float("-inf")] + base[3:]), ("null", base[:3] + [None]),
+            ("short", base[:3]), ("empty", [])]
+    schema = T.StructType([T.StructField("doc_id", T.StringType()),
+                           T.StructField("conversation_vector", T.ArrayType(T.FloatType()))])
+    df = spark.createDataFrame(rows, schema)
+    got = {r.doc_id: r.reason for r in validate_vectors(df, dimension=4).collect()}
+    assert got == {"ok": None, "nan": "not_finite", "pinf": "not_finite", "ninf": "not_finite",
+                   "null": "not_finite", "short": "wrong_dimension", "empty": "wrong_dimension"}
