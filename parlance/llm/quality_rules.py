@@ -14,7 +14,6 @@ from parlance.llm.storage import written
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 
@@ -27,7 +26,6 @@ RULES: dict[str, tuple[str, float, float]] = {
     "few_capitals": ("n_capitals / nullif(word_chars, 0)", 0.20, 0.50),
     "few_exclamations": ("n_marks / nullif(n_words, 0)", 0.10, 0.40),
     "little_repetition": ("n_repeat_words / nullif(n_words, 0)", 0.15, 0.40),
-    "varied_words": ("sqrt(n_words) / nullif(n_distinct, 0)", 0.35, 1.0),
     "few_repeated_lines": ("n_dup_lines / nullif(n_lines, 0)", 0.10, 0.30),
     "usual_word_length": ("abs(ln(word_chars / nullif(n_words, 0) / 5.5))", 0.50, 0.90),
 }
@@ -44,6 +42,7 @@ def quality_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text"),
                         F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"),
+                        F.regexp_replace(text, f"[^!{SYMBOLS}A-Z]++", "").alias("marks"),
                         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     n_words = F.size("words")
     hashes = F.when(n_words >= 3, F.transform(
@@ -52,15 +51,14 @@ def quality_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (_with_repeated_words(split.withColumn("windows", hashes))
             .select("doc_id", n_words.cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-                    F.length(F.regexp_replace("text", r"\P{L}+", "")).cast("long").alias("n_letters"),
+                    F.length(F.regexp_replace("text", r"\P{L}++", "")).cast("long").alias("n_letters"),
                     F.size(F.filter("words", lambda w: w.rlike(f"[{SYMBOLS}]"))).cast("long").alias("n_symbol_words"),
-                    _occurrences(F.col("text"), SYMBOLS).alias("n_symbols"),
+                    _only(f"[^{SYMBOLS}]++").alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
                     "n_repeat_words",
                     F.size("lines").cast("long").alias("n_lines"),
-                    F.size(F.array_distinct("words")).cast("long").alias("n_distinct"),
-                    _occurrences(F.col("text"), CAPITALS).alias("n_capitals"),
-                    _occurrences(F.col("text"), "!").alias("n_marks")))
+                    _only("[^A-Z]++").alias("n_capitals"),
+                    _only("[^!]++").alias("n_marks")))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -85,8 +83,9 @@ def _vote(measure: Column, good: float, bad: float) -> Column:
     return F.when(measure <= good, 1).when(measure >= bad, -1).otherwise(0)
 
 
-def _occurrences(text: Column, characters: str) -> Column:
-    return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
+def _only(others: str) -> Column:
+    """How many of the text's symbols, capitals and exclamation marks are left without ``others``."""
+    return F.length(F.regexp_replace("marks", others, "")).cast("long")
 
 
 def _with_repeated_words(texts: DataFrame) -> DataFrame:
@@ -96,14 +95,14 @@ def _with_repeated_words(texts: DataFrame) -> DataFrame:
     again, each add the words that the window before did not cover.
     """
     repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    by_hash = F.array_sort(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
+    by_hash = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.alias("place"))))
 
     def beside(i: Column) -> Column:
         own = F.get("by_hash", i)["hash"]
         return (own == F.get("by_hash", i - 1)["hash"]) | (own == F.get("by_hash", i + 1)["hash"])
 
     again = F.filter(F.sequence(F.lit(0), F.size("by_hash") - 1), beside)
-    places = F.array_sort(F.transform(again, lambda i: F.get("by_hash", i)["place"]))
+    places = F.sort_array(F.transform(again, lambda i: F.get("by_hash", i)["place"]))
     covered = F.aggregate(
         places, F.struct(F.lit(-3).alias("last"), F.lit(0).alias("words")),
         lambda done, at: F.struct(at.alias("last"), (done["words"] + F.least(F.lit(3), at - done["last"])).alias("words")),
