@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+T = TypeVar("T")
+
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                max_bytes: int = 24_000_000) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 12_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``max_bytes`` of text, or one row if that is longer."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -28,7 +31,7 @@ class WordEncoder:
     time and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], remember: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], remember: int = 500_000):
         self.encode, self.remember = encode, remember
         self.words, self.ids = pa.array([], pa.string()), id_lists([])
 
@@ -46,5 +49,11 @@ class WordEncoder:
         return pa.ListArray.from_arrays(found.offsets.take(pa.array(first)), found.values)
 
 
+def in_turn(call: Callable[[list[str]], Iterable[T]], texts: list[str], size: int = 16) -> Iterator[T]:
+    """Results of ``call`` over ``texts``, a few texts per call: tokenizers return far more than ids."""
+    for i in range(0, len(texts), size):
+        yield from call(texts[i:i + size])
+
+
 def id_lists(ids: list[list[int]]) -> pa.ListArray:
     return pa.array(ids, pa.list_(pa.int32()))

@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from parlance.llm.batches import WordEncoder, id_lists, text_slices
+from parlance.llm.batches import WordEncoder, id_lists, in_turn, text_slices
 
 MARKER = "▁"
 # Piece types and model types of the model file.
@@ -163,7 +163,8 @@ class _PieceEncoder:
 
         The library adds the leading space itself, but not to an empty text.
         """
-        ours = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        ours = [encoding.ids for encoding in in_turn(encode, texts)]
         bare = [t[1:] if self.model.dummy_prefix else t for t in texts]
         theirs = self.reference.encode(bare, num_threads=1)
         return zip(ours, [b if text else a for text, a, b in zip(bare, ours, theirs)])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from parlance.llm.batches import WordEncoder, id_lists, text_slices
+from parlance.llm.batches import WordEncoder, id_lists, in_turn, text_slices
 
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, token_ids array<int>"
 
@@ -129,7 +129,8 @@ class _TextEncoder:
         return self.by_word(pc.ascii_split_whitespace(spaced))
 
     def _ids(self, texts: list[str]) -> list[int]:
-        return [i for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) for i in e.ids]
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [i for encoding in in_turn(encode, texts) for i in encoding.ids]
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         between = f"\n{self.rare}\n"
