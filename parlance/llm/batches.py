@@ -13,7 +13,7 @@ T = TypeVar("T")
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                max_bytes: int = 12_000_000) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 5_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``max_bytes`` of text, or one row if that is longer."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -22,6 +22,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+                pa.default_memory_pool().release_unused()
 
 
 class WordEncoder:
@@ -31,7 +32,7 @@ class WordEncoder:
     time and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], remember: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], remember: int = 300_000):
         self.encode, self.remember = encode, remember
         self.words, self.ids = pa.array([], pa.string()), id_lists([])
 

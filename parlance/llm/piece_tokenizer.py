@@ -142,7 +142,6 @@ class _PieceEncoder:
         self.corrected: list[str] = []
         self.reference = SentencePieceProcessor(model_proto=data)
         self.opens_part = np.array([text.startswith(MARKER) for text, _, _ in self.model.pieces])
-        self.piece_bytes = pa.array([_piece_bytes(text, kind) for text, _, kind in self.model.pieces], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of texts without nulls, and how many parts of each were corrected."""
@@ -163,8 +162,10 @@ class _PieceEncoder:
 
         The library adds the leading space itself, but not to an empty text.
         """
-        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        ours = [encoding.ids for encoding in in_turn(encode, texts)]
+        return in_turn(self._both_at_once, texts)
+
+    def _both_at_once(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+        ours = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         bare = [t[1:] if self.model.dummy_prefix else t for t in texts]
         theirs = self.reference.encode(bare, num_threads=1)
         return zip(ours, [b if text else a for text, a, b in zip(bare, ours, theirs)])
@@ -196,20 +197,22 @@ class _PieceEncoder:
         starts = np.flatnonzero(self.opens_part[ids]).tolist()
         return [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)])]
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """Join the bytes of each row's pieces; bytes that are not UTF-8 become replacement characters."""
-        joined = self.piece_bytes.take(ids.flatten())
-        ends = np.concatenate([[0], np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy())])
-        byte_ends = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy())])[ends]
-        offsets = pa.array(byte_ends, pa.int32()).buffers()[1]
-        rows = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, offsets, joined.buffers()[2]])
-        try:
-            texts = rows.cast(pa.string())
-        except pa.ArrowInvalid:
-            texts = pa.array([row.decode(errors="replace") for row in rows.to_pylist()])
-        if self.model.dummy_prefix:
-            texts = pc.replace_substring_regex(texts, r"\A ", "")
-        return pc.if_else(ids.is_valid(), texts, None)
+
+def decode_ids(model: PieceModel, ids: pa.ListArray) -> pa.Array:
+    """Join the bytes of each row's pieces; bytes that are not UTF-8 become replacement characters."""
+    pieces = pa.array([_piece_bytes(text, kind) for text, _, kind in model.pieces], pa.binary())
+    joined = pieces.take(ids.flatten())
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy())])
+    byte_ends = np.concatenate([[0], np.cumsum(pc.binary_length(joined).to_numpy())])[ends]
+    offsets = pa.array(byte_ends, pa.int32()).buffers()[1]
+    rows = pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, offsets, joined.buffers()[2]])
+    try:
+        texts = rows.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([row.decode(errors="replace") for row in rows.to_pylist()])
+    if model.dummy_prefix:
+        texts = pc.replace_substring_regex(texts, r"\A ", "")
+    return pc.if_else(ids.is_valid(), texts, None)
 
 
 def _piece_bytes(text: str, kind: int) -> bytes:
@@ -234,6 +237,9 @@ def _encode(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _decode(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    encoder = _load(model_file)
+    with open(model_file, "rb") as f:
+        model = PieceModel.read(f.read())
     for batch in batches:
-        yield batch.append_column("text", encoder.decode(batch.column("token_ids")))
+        for i in range(0, batch.num_rows, 1000):
+            part = batch.slice(i, 1000)
+            yield part.append_column("text", decode_ids(model, part.column("token_ids")))

@@ -115,27 +115,26 @@ class _TextEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.by_word = WordEncoder(self._encode_words)
-        self.ignores_case = self._ids(["A Q"]) == self._ids(["a q"])
-        if tokenizer.encode("a b", add_special_tokens=False).ids != self._ids(["a"]) + self._ids(["b"]):
+        self.ignores_case = self._ids(["A Q"]).tolist() == self._ids(["a q"]).tolist()
+        if self._ids(["a b"]).tolist() != self._ids(["a", "b"]).tolist():
             raise ValueError("the tokenizer must split at white space and drop it")
         suffix = tokenizer.model.end_of_word_suffix or ""
         self.rare, self.rare_id = next(
             (word, i) for i in range(tokenizer.get_vocab_size(with_added_tokens=False) - 1, -1, -1)
-            if (word := tokenizer.id_to_token(i).removesuffix(suffix)).isalpha() and self._ids([word]) == [i])
+            if (word := tokenizer.id_to_token(i).removesuffix(suffix)).isalpha() and self._ids([word]).tolist() == [i])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = pc.ascii_lower(texts) if self.ignores_case else texts
         spaced = pc.replace_substring_regex(texts, self.PUNCTUATION, r"\1 \2")
         return self.by_word(pc.ascii_split_whitespace(spaced))
 
-    def _ids(self, texts: list[str]) -> list[int]:
+    def _ids(self, texts: list[str]) -> np.ndarray:
         encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        return [i for encoding in in_turn(encode, texts) for i in encoding.ids]
+        return np.concatenate([np.zeros(0, np.int32), *(np.array(e.ids, np.int32) for e in in_turn(encode, texts))])
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         between = f"\n{self.rare}\n"
-        ids = np.array(self._ids([between.join([*words[i:i + self.PER_CALL], ""])
-                                  for i in range(0, len(words), self.PER_CALL)]), np.int32)
+        ids = self._ids([between.join([*words[i:i + self.PER_CALL], ""]) for i in range(0, len(words), self.PER_CALL)])
         marks = np.flatnonzero(ids == self.rare_id)
         if len(marks) != len(words):  # a word of the text holds the rare one
             return id_lists([self._ids([w]) for w in words])
