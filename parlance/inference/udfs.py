@@ -64,8 +64,8 @@ def _chunks(items: Sequence[Any], max_items: int, max_chars: int) -> Iterator[li
         yield group
 
 
-def _run_chunks(call: Callable[[list], list], chunks: list[list], threads: int) -> list[list]:
-    """Results of ``call`` per chunk, in chunk order, with at most ``threads`` in flight."""
+def _run_chunks(call: Callable[[Any], Any], chunks: list, threads: int) -> list:
+    """Results of ``call`` per chunk, in order, with at most ``threads`` in flight."""
     if threads <= 1 or len(chunks) <= 1:
         return [call(c) for c in chunks]
     with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -73,35 +73,37 @@ def _run_chunks(call: Callable[[list], list], chunks: list[list], threads: int)
 
 
 def chat_column(requests: Column, provider: Any, *, retries: int = 3,
-                backoff_seconds: float = 0.5, max_texts_per_call: int = 32,
-                max_chars_per_call: int = 2_000_000, threads: int = 1,
-                call_counter: Any = None) -> Column:
-    """Reply column for a request column, one provider reply per non-NULL request.
+                backoff_seconds: float = 0.5, threads: int = 1, call_counter: Any = None) -> Column:
+    """Reply column for a request column, one provider call per non-NULL request.
 
-    ``threads`` > 1 sends that many provider calls concurrently within a
-    task (for remote models); replies keep their row order.
+    Each request is retried on its own, so a failure never repeats a call that
+    succeeded.  ``threads`` > 1 keeps that many calls in flight within a task
+    (for remote models); replies keep their row order.  ``call_counter`` counts
+    every call, retries included.
     """
 
     def generate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = _build(provider)
+        calls: list[int] = []  # the length of each request sent
 
-        def call(chunk: list) -> list:
-            return with_retries(lambda: model.generate(chunk), retries, backoff_seconds)
+        def ask(text: str) -> str:
+            calls.append(len(text))
+            replies = model.generate([text])
+            if len(replies) != 1:
+                raise RuntimeError("chat provider returned a wrong number of replies")
+            return replies[0]
+
+        def call(text: str) -> str:
+            return with_retries(lambda: ask(text), retries, backoff_seconds)
 
         try:
             for batch in batches:
                 out = pd.Series([None] * len(batch), index=batch.index, dtype=object)
-                present = batch.notna().to_numpy()
-                texts = batch[present].tolist()
-                positions = np.flatnonzero(present)
-                chunks = [[texts[i] for i in g]
-                          for g in _chunks(texts, max_texts_per_call, max_chars_per_call)]
-                replies = [r for part in _run_chunks(call, chunks, threads) for r in part]
+                present = np.flatnonzero(batch.notna().to_numpy())
+                out.iloc[present] = _run_chunks(call, batch.iloc[present].tolist(), threads)
                 if call_counter is not None:
-                    call_counter.add(len(texts))
-                if len(replies) != len(texts):
-                    raise RuntimeError("chat provider returned a wrong number of replies")
-                out.iloc[positions] = replies
+                    call_counter.add(len(calls))
+                calls.clear()
                 yield out
         finally:
             model.close()

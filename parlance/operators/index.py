@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parlance.functions.columns import folded_user, iso_millis
+from parlance.functions.payload import parsed
 from parlance.inference.udfs import embed_column
-from parlance.operators.lookup import lookup_join
 from parlance.operators.ordering import descending_text_key, sequence_within_groups
 
 INDEX_DIMENSION = 1536
@@ -21,26 +21,18 @@ DUPLICATE_KEY = ("user_id", "conversation", "conversation_vector")
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """Documents that share user, summary and vector with another: doc_id, keep_doc_id, copies.
 
-    First a 64-bit hash of the key is counted (a shuffle of 8-byte keys);
-    only rows whose hash occurs twice or more are then grouped on the exact
-    key, so the 6 KB vectors of unique documents never cross the network.
-    Group statistics come from aggregations with map-side partial results and
-    are joined back to the members, so even a group of copies holding a large
-    share of the index is never gathered into one row or task.  The kept copy
-    has the smallest conversation_at, then doc_id.
+    Two 64-bit hashes of the key stand for it, so no vector is shuffled, and
+    group statistics are joined back on them.  The kept copy has the smallest
+    conversation_at, then doc_id.
     """
-    key = ["_h", *DUPLICATE_KEY]
-    hashed = docs.select("doc_id", "conversation_at", *DUPLICATE_KEY,
-                         F.xxhash64(*DUPLICATE_KEY).alias("_h"))
-    repeated = hashed.groupBy("_h").count().where("count > 1").select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    groups = (candidates.groupBy(*key)
+    group = ["_h1", "_h2"]
+    hashed = docs.select("doc_id", "conversation_at", F.xxhash64(*DUPLICATE_KEY).alias("_h1"),
+                         F.xxhash64(F.lit(1), *DUPLICATE_KEY).alias("_h2"))
+    groups = (hashed.groupBy(*group)
               .agg(F.min_by("doc_id", F.struct("conversation_at", "doc_id")).alias("keep_doc_id"),
                    F.count(F.lit(1)).alias("copies"))
               .where("copies > 1"))
-    # One stats row per group: joined back through the size-checked lookup,
-    # so members of a very large group are not shuffled to one task.
-    return lookup_join(candidates, groups, key, how="inner").select("doc_id", "keep_doc_id", "copies")
+    return hashed.join(groups, group).select("doc_id", "keep_doc_id", "copies")
 
 
 def drop_duplicate_documents(docs: DataFrame) -> DataFrame:
@@ -135,7 +127,7 @@ def parse_structured_reply(output: Column) -> Column:
     fence = r"^```[^\n]*\n(?:([\s\S]*)\n)?```$"
     body = F.when(F.regexp_like(trimmed, F.lit(fence)),
                   F.regexp_extract(trimmed, fence, 1)).otherwise(trimmed)
-    doc = F.try_parse_json(body)
+    doc = parsed(body)
     is_obj = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
 
     def string_field(name: str) -> Column:

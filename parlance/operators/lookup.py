@@ -1,32 +1,23 @@
-"""Joins against a small lookup side, broadcast only behind a size check."""
+"""Left and inner joins against a lookup table, with an optional further condition."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Lookup sides up to this many rows are broadcast; larger ones are shuffled
-# (sort-merge or shuffled hash join, with adaptive skew handling).
-MAX_BROADCAST_ROWS = 200_000
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str] | tuple[str, ...],
-                how: str = "left", condition: Column | None = None,
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                how: str = "left", condition: Column | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``on`` columns (plus an optional condition).
 
-    ``small`` is counted first (it is a prompt catalog or poll log, cheap to
-    count); it is broadcast only below ``max_broadcast_rows``, otherwise the
-    join is left to the planner and adaptive execution.  A left join keeps
-    every row of ``big`` even when ``condition`` rejects all candidates.
+    The planner and adaptive execution choose the strategy from sizes in bytes.
+    A left join keeps every row of ``big`` even when ``condition`` rejects all
+    candidates.
     """
-    fits = small.count() <= max_broadcast_rows
-    right = F.broadcast(small) if fits else small
     if condition is None:
-        return big.join(right, list(on), how)
+        return big.join(small, list(on), how)
     # Equal-key join with a residual condition: rename the right keys so
     # both sides stay addressable, then drop the copies.
-    renamed = right
+    renamed = small
     for k in on:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
     cond = None

@@ -287,7 +287,12 @@ def kmeans_clusters(index_docs: DataFrame, k: int = 12, dimension: int = INDEX_D
     """
     docs = prepare_documents(index_docs, dimension)
     distinct = distinct_vectors(docs, "vector")
-    model = kmeans_model(docs, max(1, min(k, distinct)), seed, max_iter=200, tol=0.0)
+    rounds = 200
+    while True:  # until a round moves no centroid
+        model = kmeans_model(docs, max(1, min(k, distinct)), seed, max_iter=rounds, tol=0.0)
+        if model.summary.numIter < rounds:
+            break
+        rounds *= 2
     assigned = (model.transform(docs.withColumn("features", array_to_vector("vector")))
                 .select("doc_id", "vector", "cluster"))
     dense = Window.orderBy("cluster")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from parlance.functions.columns import normalized_user, utc_date
+from parlance.functions.columns import folded_user, utc_date
 from parlance.operators.messages import first_delivery
 from parlance.sources.tables import CONVERSATION_MESSAGES_SCHEMA
 from parlance.streaming.sources import trigger_kwargs
@@ -51,49 +51,16 @@ def land_messages(stream: DataFrame, table_path: str, checkpoint: str,
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class EarliestDelivery(StatefulProcessor):
-    """Keyed state per message id: the earliest (received_at, delivery_attempt) emitted.
-
-    A delivery is emitted when its message is new or it is earlier than the
-    one already emitted; everything else is dropped.  State holds two small
-    numbers per message, never the payload.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.best = handle.getValueState("best", T.StructType([
-            T.StructField("received_us", T.LongType()), T.StructField("attempt", T.IntegerType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        first = batch.sort_values(["received_at", "delivery_attempt"], kind="stable").head(1)
-        candidate = (int(pd.Timestamp(first["received_at"].iloc[0]).value // 1000),
-                     int(first["delivery_attempt"].iloc[0]))
-        if self.best.exists():
-            kept = tuple(self.best.get())
-            if kept <= candidate:
-                return
-        self.best.update(candidate)
-        yield first
-
-    def close(self) -> None:
-        return None
-
-
 def dedup_messages(stream: DataFrame, table: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Stream redeliveries and repeated rows away, keeping each message's earliest delivery.
+    """Drop repeated rows from the message stream; readers take each message's earliest delivery.
 
-    Built on keyed state (``transformWithStateInPandas`` with the RocksDB
-    state store, which this sets on the session): each micro-batch touches
-    only the state of its own message ids.  Output goes to a Parquet file
-    sink, exactly once across restarts; a later-arriving earlier delivery
-    adds a row that ``deduplicated_messages`` prefers.
+    Spark's own deduplication state holds one key per delivery, never a payload.
+    A redelivery is a row of its own, which ``deduplicated_messages`` passes over.
     """
     spark = stream.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    kept = stream.groupBy("message_id").transformWithStateInPandas(
-        statefulProcessor=EarliestDelivery(), outputStructType=CONVERSATION_MESSAGES_SCHEMA,
-        outputMode="Append", timeMode="None")
+    kept = stream.dropDuplicates(["message_id", "received_at", "delivery_attempt"])
     return (kept.writeStream.format("parquet").option("path", table)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
@@ -160,8 +127,8 @@ def distinct_count_query(stream: DataFrame, group_col: str, group: F.Column, ite
 
 def user_message_counts_query(stream: DataFrame, state_dir: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Running distinct messages and last publishing time per normalised user."""
-    return distinct_count_query(stream, "user_id", normalized_user("user_id"), "message_id",
+    """Running distinct messages and last publishing time per folded user id; null ids don't count."""
+    return distinct_count_query(stream, "user_id", folded_user("user_id"), "message_id",
                                 state_dir, checkpoint, trigger)
 
 

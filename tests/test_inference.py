@@ -108,7 +108,7 @@ def test_rows_and_keys_survive_generation(spark, texts, parts):
 
 def test_threaded_calls_keep_row_order(spark):
     df = spark.range(0, 700, numPartitions=2).select(F.col("id").cast("string").alias("t"))
-    out = df.select("t", chat_column(F.col("t"), DigestChatModel(), max_texts_per_call=7, threads=4).alias("c"),
+    out = df.select("t", chat_column(F.col("t"), DigestChatModel(), threads=4).alias("c"),
                     embed_column(F.col("t"), DigestEmbeddingModel(3), max_texts_per_request=9,
                                  threads=4).alias("e"))
     import hashlib

@@ -96,13 +96,10 @@ def test_guard_fails_only_when_a_message_meets_an_empty_prompt(spark):
     assert got == want
 
 
-def test_lookup_join_broadcasts_only_under_the_bound(spark):
+def test_lookup_join_leaves_the_strategy_to_the_planner(spark):
     from parlance.operators.lookup import lookup_join
     big = spark.range(0, 200).select((F.col("id") % 7).alias("k"), F.col("id"))
     small = spark.createDataFrame([(i, f"v{i}") for i in range(5)], "k long, v string")
-    under = lookup_join(big, small, ["k"], how="left")
-    over = lookup_join(big, small, ["k"], how="left", max_broadcast_rows=0)
-    assert "BroadcastHashJoin" in under._jdf.queryExecution().executedPlan().toString()
-    assert "broadcast" not in str(over._jdf.queryExecution().logical()).lower()
-    assert sorted(map(tuple, under.collect())) == sorted(map(tuple, over.collect()))
-    assert under.count() == 200
+    joined = lookup_join(big, small, ["k"], how="left")
+    assert "ResolvedHint" not in joined._jdf.queryExecution().analyzed().toString()
+    assert joined.count() == 200 and joined.where("v is null").count() == joined.where("k >= 5").count()
