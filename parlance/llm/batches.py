@@ -13,7 +13,7 @@ T = TypeVar("T")
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                max_bytes: int = 5_000_000) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice holds about ``max_bytes`` of text, or one row if that is longer."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

@@ -83,7 +83,7 @@ def _encode(tokenizer_file: str, end_id: int, batches: Iterator[pa.RecordBatch])
     """Encode sorted documents; ``shard_start`` counts the ids before them in the partition."""
     encoder = _load(tokenizer_file)
     start = 0
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", 5_000_000):
         ids = encoder.encode(pc.fill_null(batch.column("text"), ""))
         ends = ids.offsets.to_numpy()
         ids = np.insert(ids.values.to_numpy(), ends[1:], end_id)
