@@ -12,8 +12,11 @@ Input rows carry the document JSON (column ``json``, built JVM-side with
 bounded by a document count and a byte size, checks every item of every
 response, and fails (so Spark retries the task, then fails the job) when an
 item failed.  Without an id column the index assigns ids, so a retried task
-can duplicate documents; with ``idColumn`` a replay overwrites.  The same
-writer serves batch and streaming (``writeStream.format("searchindex")``).
+can duplicate documents; with ``idColumn`` a replay overwrites.  With
+``versionColumn`` as well the index keeps the greatest version of each id,
+whatever the order of arrival, and a version conflict means that the document
+was superseded, not that it failed.  The same writer serves batch and streaming
+(``writeStream.format("searchindex")``).
 """
 
 from __future__ import annotations
@@ -26,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import (DataSource, DataSourceStreamWriter, DataSourceWriter,
                                     WriterCommitMessage)
+from pyspark.sql.streaming import StreamingQuery
 
 from parlance.operators.documents import documents_to_json
 from parlance.sinks.transport import transport_from_options
 
 DEFAULT_MAX_DOCS = 500
 DEFAULT_MAX_BYTES = 5 * 1024 * 1024
+VERSION_CONFLICT = 409
 
 
 class BulkItemError(RuntimeError):
@@ -44,12 +49,13 @@ class _Commit(WriterCommitMessage):
         self.requests = requests
 
 
-def _check(response: dict, sent: int) -> None:
+def _check(response: dict, sent: int, versioned: bool) -> None:
     items = response.get("items", [])
     if len(items) != sent:
         raise BulkItemError(f"bulk response has {len(items)} items for {sent} documents")
-    failed = [it for it in items
-              if not 200 <= next(iter(it.values())).get("status", 500) < 300]
+    statuses = [next(iter(it.values())).get("status", 500) for it in items]
+    failed = [it for it, status in zip(items, statuses)
+              if not (200 <= status < 300 or versioned and status == VERSION_CONFLICT)]
     if failed:
         first = next(iter(failed[0].values()))
         raise BulkItemError(f"{len(failed)} of {sent} bulk items failed, first: "
@@ -61,6 +67,7 @@ def send_partition(rows: Iterator, options: dict) -> tuple[int, int]:
     options = {k.lower(): v for k, v in options.items()}
     index = options.get("index", "user_insights")
     id_col = options.get("idcolumn")
+    version_col = options.get("versioncolumn")
     source_col = options.get("sourcecolumn", "json")
     max_docs = int(options.get("maxdocs", DEFAULT_MAX_DOCS))
     max_bytes = int(options.get("maxbytes", DEFAULT_MAX_BYTES))
@@ -71,7 +78,7 @@ def send_partition(rows: Iterator, options: dict) -> tuple[int, int]:
     def flush() -> None:
         nonlocal body, size, docs, requests
         if docs:
-            _check(transport.send(b"".join(body)), docs)
+            _check(transport.send(b"".join(body)), docs, version_col is not None)
             requests += 1
         body, size, docs = [], 0, 0
 
@@ -82,6 +89,8 @@ def send_partition(rows: Iterator, options: dict) -> tuple[int, int]:
             if doc_id is None:
                 raise BulkItemError("document id is null")
             meta["_id"] = str(doc_id)
+        if version_col:
+            meta |= {"version": row[version_col], "version_type": "external"}
         source = row[source_col]
         if source is None:
             raise BulkItemError("document source is null")
@@ -145,27 +154,39 @@ INDEX_DOCUMENT_SCHEMA = T.StructType([
 ])
 
 
-def index_payload(docs: DataFrame, id_col: str | None = None) -> DataFrame:
-    """Documents as (optional id, JSON source text), the sink's input."""
-    keep = (id_col,) if id_col else ()
-    return documents_to_json(docs, keep=keep)
+def index_payload(docs: DataFrame, id_col: str | None = None, version_col: str | None = None) -> DataFrame:
+    """Documents as (optional id and version, JSON source text), the sink's input."""
+    return documents_to_json(docs, keep=tuple(c for c in (id_col, version_col) if c))
 
 
-def write_documents(docs: DataFrame, options: dict[str, str], id_col: str | None = None) -> None:
-    """Write index documents (the four fields, plus ``id_col``) in bulk."""
+def _sink_options(options: dict[str, str], id_col: str | None, version_col: str | None) -> dict[str, str]:
+    named = {"idColumn": id_col, "versionColumn": version_col}
+    return {**options, **{name: column for name, column in named.items() if column}}
+
+
+def write_documents(docs: DataFrame, options: dict[str, str], id_col: str | None = None,
+                    version_col: str | None = None) -> None:
+    """Write index documents (the four fields, plus ``id_col`` and ``version_col``) in bulk."""
+    register(docs.sparkSession)
+    (index_payload(docs, id_col, version_col).write.format("searchindex")
+     .options(**_sink_options(options, id_col, version_col)).mode("append").save())
+
+
+def stream_documents(docs: DataFrame, options: dict[str, str], checkpoint: str, trigger: dict,
+                     id_col: str | None = None, version_col: str | None = None) -> StreamingQuery:
+    """Write a stream of index documents in bulk, batch by batch."""
     register(docs.sparkSession)
-    opts = dict(options)
-    if id_col:
-        opts["idColumn"] = id_col
-    index_payload(docs, id_col).write.format("searchindex").options(**opts).mode("append").save()
+    return (index_payload(docs, id_col, version_col).writeStream.format("searchindex")
+            .options(**_sink_options(options, id_col, version_col))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Documents an index would hold after replaying the bulk bodies in a folder.
 
     Bodies are replayed in file-name order (the folder transport names them by
-    send time).  Actions with an id keep their last version; actions without
-    one each add a document.  Columns: doc_id (NULL without id) and the four
+    send time).  Actions with an id keep their greatest version, or the last
+    action if they carry none; actions without an id each add a document.  Columns: doc_id (NULL without id) and the four
     index fields.
     """
     bodies = spark.read.text(folder + "/bulk-*.ndjson", wholetext=True) \
@@ -178,8 +199,9 @@ def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
     exploded = bodies.select("file", F.posexplode(pairs).alias("n", "p"))
     parsed = exploded.select("file", "n",
                              F.get_json_object("p.action", "$.index._id").alias("doc_id"),
+                             F.get_json_object("p.action", "$.index.version").cast("long").alias("version"),
                              F.from_json("p.source", INDEX_DOCUMENT_SCHEMA).alias("d"))
-    order = F.struct("file", "n")
+    order = F.struct("version", "file", "n")
     with_id = (parsed.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
                .agg(F.max_by("d", order).alias("d")))
     without_id = parsed.where(F.col("doc_id").isNull()).select("doc_id", "d")

@@ -5,8 +5,9 @@ A transport turns an NDJSON bulk body into the index's per-item response
 
 * ``HttpTransport`` posts to a search engine's ``_bulk`` HTTP endpoint
   with an API key read from the executor environment.
-* ``FolderTransport`` writes each body to a new file in a folder, for offline
-  loading, dry runs and tests; every item is reported as created.
+* ``FolderTransport`` writes each body to a new file in a folder that all
+  executors reach (a path, or a URI of any file system that pyarrow knows), for
+  offline loading, dry runs and tests; every item is reported as created.
 
 Options arrive as strings (they travel through the data source options), so
 ``transport_from_options`` builds a transport from them; a custom transport
@@ -24,6 +25,8 @@ import urllib.request
 import uuid
 from collections.abc import Mapping
 
+from pyarrow.fs import FileSystem
+
 
 class BulkTransport:
     def send(self, body: bytes) -> dict:
@@ -39,15 +42,15 @@ class FolderTransport(BulkTransport):
     """Write each bulk body to ``<folder>/bulk-<ns>-<uuid>.ndjson``; all items succeed."""
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.files, self.folder = FileSystem.from_uri(folder)
 
     def send(self, body: bytes) -> dict:
-        os.makedirs(self.folder, exist_ok=True)
+        self.files.create_dir(self.folder)
         name = f"bulk-{time.time_ns():020d}-{uuid.uuid4().hex}.ndjson"
-        tmp = os.path.join(self.folder, "." + name + ".tmp")
-        with open(tmp, "wb") as fh:
-            fh.write(body)
-        os.replace(tmp, os.path.join(self.folder, name))
+        part = f"{self.folder}/.{name}.tmp"
+        with self.files.open_output_stream(part) as out:
+            out.write(body)
+        self.files.move(part, f"{self.folder}/{name}")
         items = []
         for action in _actions(body):
             meta = action["index"]

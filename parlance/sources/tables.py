@@ -43,11 +43,21 @@ BULK_RESPONSES_SCHEMA = T.StructType([
     T.StructField("attempt", T.IntegerType()),
 ])
 
+MODEL_OUTPUTS_SCHEMA = T.StructType([
+    T.StructField("result_id", T.LongType()),
+    T.StructField("message_id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("input_element", T.StringType()),
+    T.StructField("output", T.StringType()),
+    T.StructField("produced_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "conversation_messages": CONVERSATION_MESSAGES_SCHEMA,
     "prompt_files": PROMPT_FILES_SCHEMA,
     "routed_requests": ROUTED_REQUESTS_SCHEMA,
     "bulk_responses": BULK_RESPONSES_SCHEMA,
+    "model_outputs": MODEL_OUTPUTS_SCHEMA,
 }
 
 

@@ -1,79 +1,47 @@
 """The main job as a stream: summarise, embed and index each delivery as it arrives.
 
-Keyed state per message id passes on, per micro-batch, the latest delivery
-of each message if it is later than the one already handled; it is paired
-with the summary prompt in force at its receipt (prompt reloads apply without a
-restart); deliveries with no value, no user or an empty prompt go
-to a quarantine table; the rest are summarised, embedded and bulk-indexed
-with ``doc_id`` = message id, so a later redelivery or a replayed batch
-overwrites the document.  Model output is consumed once, by the index write.
-Committed batches are never re-run after a restart.
+Every delivery is paired with the summary prompt in force at its receipt, so
+prompt reloads apply without a restart.  Deliveries with no value, no user or an
+empty prompt go to a quarantine table; all others are summarised, embedded and
+bulk-indexed with ``doc_id`` = message id.  Receipt order travels along as the
+document's version, and the index keeps the greatest: a message's document comes
+from its latest delivery that could be indexed, however the stream is cut into
+batches.  Model output is consumed once, by the index write, and committed
+batches are never re-run after a restart.
 """
 
 from __future__ import annotations
 
 from typing import Any
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from parlance.functions.columns import folded_user, iso_millis, render_request
 from parlance.inference.models import DigestChatModel, DigestEmbeddingModel
 from parlance.inference.udfs import chat_column, embed_column
 from parlance.operators import prompts as pr
+from parlance.operators.documents import split_null_fields
 from parlance.operators.generate import spread_for_inference
-from parlance.sinks.search_index import write_documents
+from parlance.operators.index import keyed_documents
+from parlance.sinks.search_index import stream_documents, write_documents
 from parlance.streaming.prompts import _mark
 from parlance.streaming.sources import trigger_kwargs
-from parlance.sources.tables import CONVERSATION_MESSAGES_SCHEMA
-from parlance.streaming.messages import ROCKSDB_PROVIDER
 from parlance.streaming.state import write_batch
 
+EVERY_MINUTE = {"processingTime": "1 minute"}
 
-class LatestDelivery(StatefulProcessor):
-    """Keyed state per message id: the latest (received_at, delivery_attempt) handled.
-
-    Per micro-batch, the message's latest delivery is emitted only when it is
-    later than the one already handled (indexed or quarantined), so a late,
-    older redelivery neither overwrites a newer document nor costs a call.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.done = handle.getValueState("done", T.StructType([
-            T.StructField("received_us", T.LongType()), T.StructField("attempt", T.IntegerType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        last = batch.sort_values(["received_at", "delivery_attempt"], kind="stable").tail(1)
-        candidate = (int(pd.Timestamp(last["received_at"].iloc[0]).value // 1000),
-                     int(last["delivery_attempt"].iloc[0]))
-        if self.done.exists() and tuple(self.done.get()) >= candidate:
-            return
-        self.done.update(candidate)
-        yield last
 
-    def close(self) -> None:
-        return None
+def receipt_version() -> Column:
+    """One number that orders a message's deliveries by receipt time, then attempt (up to 999)."""
+    attempt = F.least(F.coalesce("delivery_attempt", F.lit(0)), F.lit(999))
+    return F.unix_micros("received_at") * 1000 + attempt
 
 
 def insights_batch(batch: DataFrame, micro_batch: int, poll_log_path: str, state_dir: str,
                    index_options: dict[str, str], chat: Any, embed: Any) -> None:
-    spark = batch.sparkSession
-    # The batch feeds two writes (quarantine and index); keep it for both.
-    batch = batch.persist()
-    try:
-        _process(batch, micro_batch, poll_log_path, state_dir, index_options, chat, embed)
-    finally:
-        batch.unpersist()
-
-
-def _process(batch: DataFrame, micro_batch: int, poll_log_path: str, state_dir: str,
-             index_options: dict[str, str], chat: Any, embed: Any) -> None:
+    """Quarantine or index each delivery of one micro-batch."""
     spark = batch.sparkSession
     log = spark.read.parquet(poll_log_path)
     mark = _mark(spark, f"{state_dir}/marks", micro_batch, log)
@@ -81,19 +49,23 @@ def _process(batch: DataFrame, micro_batch: int, poll_log_path: str, state_dir:
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(F.col("user_id").isNull(), "null_user")
               .when(F.coalesce(F.col("prompt"), F.lit("")) == "", "empty_prompt"))
-    checked = timed.withColumn("reason", reason)
-    write_batch(checked.where(F.col("reason").isNotNull()).drop("prompt"),
-                f"{state_dir}/quarantine", micro_batch)
-    good = spread_for_inference(checked.where(F.col("reason").isNull()).select(
-        F.col("message_id").cast("string").alias("doc_id"),
-        folded_user("user_id").alias("user_id"), "value", "prompt"))
-    summarized = good.withColumn("conversation",
-                                 chat_column(render_request("value", F.col("prompt")), chat))
-    docs = summarized.select("doc_id", "user_id",
-                             iso_millis(F.current_timestamp()).alias("conversation_at"),
-                             "conversation",
-                             embed_column(F.col("conversation"), embed).alias("conversation_vector"))
-    write_documents(docs, index_options, id_col="doc_id")
+    # Both writes read the checked rows.
+    checked = timed.withColumn("reason", reason).persist()
+    try:
+        write_batch(checked.where(F.col("reason").isNotNull()).drop("prompt"),
+                    f"{state_dir}/quarantine", micro_batch)
+        good = spread_for_inference(checked.where(F.col("reason").isNull()).select(
+            F.col("message_id").cast("string").alias("doc_id"), receipt_version().alias("version"),
+            folded_user("user_id").alias("user_id"), "value", "prompt"))
+        summarized = good.withColumn("conversation",
+                                     chat_column(render_request("value", F.col("prompt")), chat))
+        docs = summarized.select("doc_id", "version", "user_id",
+                                 iso_millis(F.current_timestamp()).alias("conversation_at"),
+                                 "conversation",
+                                 embed_column(F.col("conversation"), embed).alias("conversation_vector"))
+        write_documents(docs, index_options, id_col="doc_id", version_col="version")
+    finally:
+        checked.unpersist()
 
 
 def insights_query(messages: DataFrame, poll_log_path: str, state_dir: str, checkpoint: str,
@@ -102,13 +74,25 @@ def insights_query(messages: DataFrame, poll_log_path: str, state_dir: str, chec
     """Start the streaming insight job (default trigger: every minute)."""
     chat = chat or DigestChatModel()
     embed = embed or DigestEmbeddingModel(1536)
-    spark = messages.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    newer = messages.groupBy("message_id").transformWithStateInPandas(
-        statefulProcessor=LatestDelivery(), outputStructType=CONVERSATION_MESSAGES_SCHEMA,
-        outputMode="Append", timeMode="None")
-    return (newer.writeStream
+    return (messages.writeStream
             .foreachBatch(lambda df, bid: insights_batch(df, bid, poll_log_path, state_dir,
                                                          index_options, chat, embed))
             .option("checkpointLocation", checkpoint)
-            .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
+            .trigger(**trigger_kwargs(trigger, EVERY_MINUTE)).start())
+
+
+def index_results_queries(results: DataFrame, quarantine_path: str, checkpoint: str,
+                          index_options: dict[str, str], embed: Any = None,
+                          trigger: dict | None = None) -> list[StreamingQuery]:
+    """Embed and index user-keyed model results as they arrive.
+
+    Two queries over the same stream: one writes documents to the index, the other
+    sets aside results without an id, a user or an output.  ``result_id`` is the
+    document id, so repeated rows and replayed batches overwrite.
+    """
+    good, bad = split_null_fields(results, ["result_id", "user_id", "output"])
+    docs = keyed_documents(spread_for_inference(good), embed or DigestEmbeddingModel(1536), "result_id")
+    trigger = trigger_kwargs(trigger, EVERY_MINUTE)
+    return [stream_documents(docs, index_options, f"{checkpoint}/index", trigger, id_col="doc_id"),
+            bad.writeStream.format("parquet").option("path", quarantine_path)
+            .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger).start()]

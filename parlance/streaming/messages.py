@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from parlance.functions.columns import folded_user, utc_date
 from parlance.operators.messages import first_delivery
 from parlance.sources.tables import CONVERSATION_MESSAGES_SCHEMA
-from parlance.streaming.sources import trigger_kwargs
+from parlance.streaming.sources import reject_misfit_files, trigger_kwargs
 from parlance.streaming.state import write_batch
 
 # Columns the message table promises never to be NULL; a row without one
@@ -37,11 +33,11 @@ def land_messages(stream: DataFrame, table_path: str, checkpoint: str,
     """Append every delivery, unchanged, to a table partitioned by UTC receipt date.
 
     The file sink commits each micro-batch through its metadata log, so a
-    restart from the checkpoint neither loses nor duplicates rows.  Files
-    whose column types do not match the schema fail the read instead of
-    being coerced, and rows missing a required column fail the stream.
+    restart from the checkpoint neither loses nor duplicates rows.  A file whose
+    own columns differ from the schema fails its batch instead of being
+    coerced, as does a row without a required value; nothing of it lands.
     """
-    landed = enforce_required(stream).withColumn("received_date", utc_date("received_at"))
+    landed = enforce_required(reject_misfit_files(stream)).withColumn("received_date", utc_date("received_at"))
     return (landed.writeStream.format("parquet").partitionBy("received_date")
             .option("path", table_path).option("checkpointLocation", checkpoint)
             .outputMode("append")
@@ -71,57 +67,31 @@ def deduplicated_messages(spark: SparkSession, table: str) -> DataFrame:
     return first_delivery(spark.read.schema(CONVERSATION_MESSAGES_SCHEMA).parquet(table))
 
 
-class FirstSeen(StatefulProcessor):
-    """Keyed state per (group, item): whether the item was already counted.
-
-    Emits one row per key and micro-batch: the group, 1 if the item is new
-    (else 0), the number of rows and the latest publishing time seen.
-    """
-
-    def __init__(self, group_col: str):
-        self.group_col = group_col
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", T.StructType([T.StructField("s", T.BooleanType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        new = 0 if self.seen.exists() else 1
-        if new:
-            self.seen.update((True,))
-        yield pd.DataFrame({self.group_col: [key[0]], "_new": [new], "deliveries": [len(batch)],
-                            "last_published": [batch["published_at"].max()]})
-
-    def close(self) -> None:
-        return None
-
-
 def distinct_count_query(stream: DataFrame, group_col: str, group: F.Column, item_col: str,
                          state_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running distinct items per group, plus rows and latest publishing time.
 
-    Keyed state per (group, item) marks counted items (spread over items, so
-    a hot group is not one task); each micro-batch folds the emitted rows
-    into per-group partials written under its batch id.  Results come from
-    summing the partials.
+    Spark's deduplication state holds one key per (group, item), so a hot group is
+    spread over its items.  First sightings and rows are counted side by side; each
+    micro-batch adds one partial row per group under its batch id, and results
+    come from summing the partials.
     """
     spark = stream.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    keyed = stream.withColumn(group_col, group).where(F.col(group_col).isNotNull())
-    out_schema = T.StructType([keyed.schema[group_col], T.StructField("_new", T.LongType()),
-                               T.StructField("deliveries", T.LongType()),
-                               T.StructField("last_published", T.TimestampType())])
-    flagged = keyed.groupBy(group_col, item_col).transformWithStateInPandas(
-        statefulProcessor=FirstSeen(group_col), outputStructType=out_schema,
-        outputMode="Append", timeMode="None")
+    rows = stream.select(group.alias(group_col), item_col, "published_at").where(F.col(group_col).isNotNull())
+    first = rows.where(F.col(item_col).isNotNull()).dropDuplicates([group_col, item_col])
+    counted = (first.select(group_col, F.lit(1).alias("items"), F.lit(0).alias("deliveries"),
+                            F.lit(None).cast("timestamp").alias("published_at"))
+               .unionByName(rows.select(group_col, F.lit(0).alias("items"), F.lit(1).alias("deliveries"),
+                                        "published_at")))
 
     def fold(df: DataFrame, micro_batch: int) -> None:
-        write_batch(df.groupBy(group_col).agg(F.sum("_new").alias("_new"),
+        write_batch(df.groupBy(group_col).agg(F.sum("items").alias("items"),
                                              F.sum("deliveries").alias("deliveries"),
-                                             F.max("last_published").alias("last_published")),
+                                             F.max("published_at").alias("last_published")),
                     f"{state_dir}/partials", micro_batch)
 
-    return (flagged.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    return (counted.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
             .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
 
 
@@ -134,7 +104,7 @@ def user_message_counts_query(stream: DataFrame, state_dir: str, checkpoint: str
 
 def user_message_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     partials = spark.read.parquet(f"{state_dir}/partials")
-    return partials.groupBy("user_id").agg(F.sum("_new").cast("long").alias("messages"),
+    return partials.groupBy("user_id").agg(F.sum("items").cast("long").alias("messages"),
                                            F.max("last_published").alias("last_published"))
 
 
@@ -147,5 +117,5 @@ def hourly_volume_query(stream: DataFrame, state_dir: str, checkpoint: str,
 
 def hourly_volume(spark: SparkSession, state_dir: str) -> DataFrame:
     partials = spark.read.parquet(f"{state_dir}/partials")
-    return partials.groupBy("window_start").agg(F.sum("_new").cast("long").alias("messages"),
+    return partials.groupBy("window_start").agg(F.sum("items").cast("long").alias("messages"),
                                                 F.sum("deliveries").cast("long").alias("deliveries"))

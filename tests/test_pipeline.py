@@ -121,6 +121,24 @@ def test_one_failed_item_in_a_successful_request_fails_the_task(spark):
         write_documents(docs, {"transport": "tests.test_pipeline:OneBadItemTransport"}, id_col="doc_id")
 
 
+class ConflictTransport:
+    """Test double: the index holds a newer version of every document."""
+
+    def __init__(self, options):
+        pass
+
+    def send(self, body):
+        return {"errors": True, "items": [{"index": {"status": 409}}] * (body.count(b"\n") // 2)}
+
+
+def test_version_conflict_fails_only_without_versions(spark):
+    docs = spark.read.parquet(f"{tables_dir('sf0.001')}/index_documents.parquet").withColumn("version", F.lit(1))
+    options = {"transport": "tests.test_pipeline:ConflictTransport"}
+    write_documents(docs, options, id_col="doc_id", version_col="version")
+    with pytest.raises(Exception, match="bulk items failed"):
+        write_documents(docs, options, id_col="doc_id")
+
+
 def test_bulk_requests_bounded_by_bytes(spark, tmp_path):
     folder = tables_dir("sf0.01")
     docs = spark.read.parquet(f"{folder}/index_documents.parquet").coalesce(1)
