@@ -1,15 +1,13 @@
 """Vector search and clustering over insight vectors.
 
-* ``knn_search``: top-k cosine neighbours per request, optionally within one
-  user.  Documents are hash-sharded; each request is copied to every shard
-  of its scope and a cogrouped pandas function scores one shard against a
-  block of requests with a matrix product, emitting only its top k per
-  request.  A final per-request ranking merges at most shards x k rows.  No
-  step materialises all (request, document) pairs.
-* ``knn_search`` with ``lists`` > 1: inverted-file search.  Documents are
-  filed under their nearest k-means centroid and a request only visits its
-  ``probes`` nearest lists; requests that would get fewer than
-  min(k, candidates) rows fall back to the exact search.
+Similar vectors are found group by group: a group is a search scope, an inverted
+list or a block of one user's documents.  Both sides of a group are cut into tiles
+of bounded size and every pair of tiles is scored by one matrix product, so
+neither a large index nor a user who holds much of it makes a task grow.
+
+* ``knn_exact``: top-k cosine neighbours per request, optionally within one user.
+* ``knn_lists``: the same for requests over all users by inverted lists: documents
+  are filed under their nearest centroid, and a request visits its nearest lists.
 * ``kmeans_clusters``: Spark ML k-means run to convergence, with centroids
   recomputed as means of their members so the result is a fixed point.
 * ``near_duplicate_pairs``: exact blocking by centroids: a document is filed
@@ -32,7 +30,9 @@ from pyspark.sql import types as T
 
 from parlance.functions.columns import folded_user
 from parlance.operators.index import INDEX_DIMENSION, mean_vector, valid_vectors
-from parlance.operators.lookup import lookup_join
+
+# Two tiles of 1,536-element vectors and their scores take about 80 MB.
+TILE_ROWS = 2000
 
 _SCORED = T.StructType([T.StructField("query_id", T.LongType()),
                         T.StructField("doc_id", T.StringType()),
@@ -44,6 +44,40 @@ def _matrix(series: pd.Series) -> np.ndarray:
         np.zeros((0, 0))
 
 
+def _unit(series: pd.Series) -> np.ndarray:
+    """The vectors scaled to unit length; zero vectors stay zero."""
+    rows = _matrix(series)
+    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    return rows / np.where(norms > 0, norms, 1.0)
+
+
+def tile_groups(left: DataFrame, right: DataFrame, keys: list[str], left_id: str, right_id: str,
+                tile_rows: int = TILE_ROWS):
+    """Cogroup two sides on ``keys``, each group in pairs of tiles of about ``tile_rows`` rows.
+
+    Every row of one side meets every row of the other side of its group exactly once.
+    Rows whose group has no other side are dropped before any vector is shuffled.
+    """
+    def tiles(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / tile_rows).cast("int").alias(name))
+
+    def own(id_col: str, count: str) -> Column:
+        return F.pmod(F.xxhash64(id_col), F.col(count)).cast("int")
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    sizes = tiles(left, "_lefts").join(tiles(right, "_rights"), keys)
+    group = [*keys, "_left", "_right"]
+    a = (left.join(sizes, keys).withColumn("_left", own(left_id, "_lefts"))
+         .withColumn("_right", every("_rights")).drop("_lefts", "_rights"))
+    b = (right.join(sizes, keys).withColumn("_right", own(right_id, "_rights"))
+         .withColumn("_left", every("_lefts")).drop("_lefts", "_rights"))
+    # Both sides may come from one table; fresh columns keep them apart.
+    b = b.select(*[F.col(c).alias(c) for c in b.columns])
+    return a.groupBy(*group).cogroup(b.groupBy(*group))
+
+
 def _top_k_block(queries: pd.DataFrame, docs: pd.DataFrame) -> pd.DataFrame:
     """Top k (score desc, doc_id asc) of one request block against one document block."""
     if queries.empty or docs.empty:
@@ -78,20 +112,6 @@ def _scope(user: Column) -> Column:
     return F.when(user.isNull(), F.lit("")).otherwise(F.concat(F.lit("="), user))
 
 
-def _doc_copies(docs: DataFrame, requests: DataFrame | None = None) -> DataFrame:
-    """Each document in the all-users scope and in its own user's scope.
-
-    With ``requests``, only copies for scopes some request searches are kept
-    (a semi-join against the small set of request scopes), so vectors are
-    not shuffled into scopes nobody asks for.
-    """
-    copies = docs.select("doc_id", "vector", "bucket",
-                         F.explode(F.array(F.lit(""), _scope(F.col("user")))).alias("scope"))
-    if requests is None:
-        return copies
-    return lookup_join(copies, requests.select("scope").distinct(), ["scope"], how="left_semi")
-
-
 def _rank(scored: DataFrame, requests: DataFrame) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id").asc())
     return (scored.join(requests.select("query_id", "k"), "query_id")
@@ -100,27 +120,11 @@ def _rank(scored: DataFrame, requests: DataFrame) -> DataFrame:
             .select("query_id", "rank", "doc_id", "score"))
 
 
-def _search(requests: DataFrame, docs: DataFrame) -> DataFrame:
-    """Cogroup (scope, bucket) request copies with document copies; merge per-block top k."""
-    left = requests.select("scope", "bucket", "query_id", "k", "query_vector").groupBy("scope", "bucket")
-    right = docs.select("scope", "bucket", "doc_id", "vector").groupBy("scope", "bucket")
-    return left.cogroup(right).applyInPandas(
-        lambda q, d: _top_k_block(q, d), schema=_SCORED)
-
-
-@F.pandas_udf(T.DoubleType())
-def cosine(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Cosine similarity of two vector columns, row by row, as one numpy batch.
-
-    Vector arithmetic over 1,536 elements is kept out of Spark's
-    higher-order functions, which are interpreted element by element.
-    """
-    if len(a) == 0:
-        return pd.Series([], dtype="float64")
-    x, y = _matrix(a), _matrix(b)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return pd.Series(np.einsum("ij,ij->i", x, y)
-                         / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)))
+def _search(requests: DataFrame, docs: DataFrame, tile_rows: int) -> DataFrame:
+    """Top k of every pair of tiles within a scope, merged to the top k per request."""
+    scored = tile_groups(requests, docs.select("scope", "doc_id", "vector"), ["scope"], "query_id", "doc_id",
+                         tile_rows).applyInPandas(_top_k_block, schema=_SCORED)
+    return _rank(scored, requests.select("query_id", "k").distinct())
 
 
 def prepare_documents(index_docs: DataFrame, dimension: int = INDEX_DIMENSION) -> DataFrame:
@@ -134,45 +138,63 @@ def prepare_requests(search_requests: DataFrame) -> DataFrame:
                                   _scope(folded_user("user_id")).alias("scope"))
 
 
-def knn_exact(search_requests: DataFrame, index_docs: DataFrame, shards: int | None = None,
-              dimension: int = INDEX_DIMENSION) -> DataFrame:
+def knn_exact(search_requests: DataFrame, index_docs: DataFrame, dimension: int = INDEX_DIMENSION,
+              tile_rows: int = TILE_ROWS) -> DataFrame:
     """Exact top-k cosine neighbours per request: query_id, rank, doc_id, score."""
-    spark = index_docs.sparkSession
-    n = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = prepare_documents(index_docs, dimension).withColumn(
-        "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int"))
-    requests = prepare_requests(search_requests)
-    copies = requests.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    return _rank(_search(copies, _doc_copies(docs, requests)), requests)
+        "scope", F.explode(F.array(F.lit(""), _scope(F.col("user")))))
+    return _search(prepare_requests(search_requests), docs, tile_rows)
 
 
-def nearest_centroids(vector: Column, centroids: np.ndarray, probes: int = 1) -> Column:
-    """Indexes of the ``probes`` nearest centroids (Euclidean), nearest first."""
-    cents = np.asarray(centroids, dtype=np.float64)
+def _distances(vectors: pd.Series, centroids: np.ndarray) -> np.ndarray:
+    """Euclidean distance of each vector, scaled to unit length, to each centroid."""
+    unit = _unit(vectors)
+    squares = (unit ** 2).sum(axis=1)[:, None] + (centroids ** 2).sum(axis=1) - 2 * unit @ centroids.T
+    return np.sqrt(np.maximum(squares, 0.0))
+
 
+def nearest_centroids(vector: Column, centroids: np.ndarray, margin: float = 0.0) -> Column:
+    """Indexes of the centroids within the nearest distance plus ``margin``, nearest first."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def nearest(vs: pd.Series) -> pd.Series:
-        m = _matrix(vs)
-        dist = ((m[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2)
-        order = np.argsort(dist, axis=1, kind="stable")[:, :probes]
-        return pd.Series([row.astype(np.int32).tolist() for row in order])
+        if vs.empty:
+            return pd.Series([], dtype=object)
+        dist = _distances(vs, centroids)
+        order = np.argsort(dist, axis=1, kind="stable")
+        return pd.Series([o[row[o] <= row[o[0]] + margin].astype(np.int32) for o, row in zip(order, dist)])
 
     return nearest(vector)
 
 
-def centroids_within(vector: Column, centroids: np.ndarray, margin: float) -> Column:
-    """Centroids whose distance is at most the nearest distance plus ``margin``."""
-    cents = np.asarray(centroids, dtype=np.float64)
-
+def lists_to_visit(vector: Column, k: Column, centroids: np.ndarray, sizes: np.ndarray, probes: int,
+                   candidates: float) -> Column:
+    """The ``probes`` nearest lists, and further ones until they hold ``candidates`` x k documents."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def within(vs: pd.Series) -> pd.Series:
-        m = _matrix(vs)
-        dist = np.sqrt(((m[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2))
-        best = dist.min(axis=1, keepdims=True)
-        return pd.Series([np.flatnonzero(row <= b + margin).astype(np.int32).tolist()
-                          for row, b in zip(dist, best[:, 0])])
+    def visited(vs: pd.Series, ks: pd.Series) -> pd.Series:
+        if vs.empty:
+            return pd.Series([], dtype=object)
+        order = np.argsort(_distances(vs, centroids), axis=1, kind="stable")
+        nearer = np.cumsum(sizes[order], axis=1) - sizes[order]
+        chosen = (np.arange(len(sizes)) < probes) | (nearer < candidates * ks.to_numpy()[:, None])
+        return pd.Series([o[c].astype(np.int32) for o, c in zip(order, chosen)])
+
+    return visited(vector, k)
+
 
-    return within(vector)
+def fit_centroids(docs: DataFrame, count: int, dimension: int, training_rows: int = 50_000,
+                  seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids of the unit vectors and about how many documents are nearest to each.
+
+    They are fitted on a random sample of about ``training_rows`` documents.
+    """
+    total = docs.count()
+    if not total:
+        return np.zeros((1, dimension)), np.zeros(1)
+    sample = docs if total <= training_rows else docs.sample(training_rows / total, seed)
+    unit = with_unit(sample, "vector", "unit").select(F.col("unit").alias("vector"))
+    model = kmeans_model(unit, min(count, distinct_vectors(unit, "vector")), seed, max_iter=10)
+    sizes = np.array(model.summary.clusterSizes, dtype=float)
+    return np.array(model.clusterCenters()), sizes * total / sizes.sum()
 
 
 def distinct_vectors(df: DataFrame, col: str) -> int:
@@ -205,63 +227,29 @@ def centroid_order(vector: Column, centroids: np.ndarray) -> Column:
     return ordered(vector)
 
 
-def knn_ivf(search_requests: DataFrame, index_docs: DataFrame, lists: int | None = None,
-            min_probes: int = 2, candidate_factor: float = 4.0, shards: int | None = None,
-            dimension: int = INDEX_DIMENSION, seed: int = 7) -> DataFrame:
-    """Top-k by inverted lists of k-means centroids, visiting as few lists as the bound allows.
+def knn_lists(search_requests: DataFrame, index_docs: DataFrame, lists: int = 32, probes: int = 8,
+              candidates: float = 4.0, dimension: int = INDEX_DIMENSION, tile_rows: int = TILE_ROWS, seed: int = 7) -> DataFrame:
+    """Approximate top-k cosine neighbours per request by inverted lists.
 
-    Documents are filed under their nearest centroid (about sqrt(N) lists by
-    default; centroids of unit vectors).  Round one visits each request's
-    nearest lists until they hold ``candidate_factor`` x k documents of its
-    scope (at least ``min_probes`` lists).  Round two visits only the other
-    lists whose best possible cosine, 1 - max(0, |q - c| - R)^2 / 2 for a
-    list of radius R, can still beat the k-th score of round one.  The
-    result equals the exact search; the saving is the lists skipped.
+    A request over all users is compared with the documents of its ``probes`` nearest
+    of ``lists`` lists, about that share of the index, and with further ones while
+    these hold fewer than ``candidates`` x k documents.  Only visited lists are
+    shuffled.  A larger index takes more lists at the same number of probes.  A
+    request within one user is compared with all documents of that user.
     """
-    spark = index_docs.sparkSession
-    n = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = with_unit(prepare_documents(index_docs, dimension), "vector", "unit")
-    total = docs.count()
-    n_lists = lists or max(1, int(round(math.sqrt(total))))
-    model = kmeans_model(docs.select(F.col("unit").alias("vector")), max(1, min(n_lists, total)),
-                         seed, max_iter=10)
-    cents = np.array([c for c in model.clusterCenters()])
-    filed = (docs.withColumn("_c", centroid_order(F.col("unit"), cents)[0])
-             .withColumn("_list", F.col("_c.list")).withColumn("_r", F.col("_c.dist"))
-             .withColumn("bucket", F.col("_list") * n
-                         + F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int"))
-             .drop("_c", "unit").persist())
+    docs = prepare_documents(index_docs, dimension)
+    centroids, sizes = fit_centroids(docs, lists, dimension, seed=seed)
+
+    def listed(number: Column) -> Column:
+        return F.concat(F.lit("#"), number.cast("string"))
+
+    home = nearest_centroids(F.col("vector"), centroids)[0]
+    filed = docs.withColumn("scope", F.explode(F.array(listed(home), _scope(F.col("user")))))
     requests = prepare_requests(search_requests)
-    copies_docs = _doc_copies(filed, requests)
-    sizes = copies_docs.groupBy("scope", F.floor(F.col("bucket") / n).cast("int").alias("_list")) \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    radius = filed.groupBy("_list").agg(F.max("_r").alias("_radius"))
-    order = (with_unit(requests, "query_vector", "_qunit").select("query_id", "scope", "k", F.posexplode(
-        centroid_order(F.col("_qunit"), cents)).alias("_pos", "_c"))
-        .select("query_id", "scope", "k", "_pos", F.col("_c.list").alias("_list"),
-                F.col("_c.dist").alias("_dist"))
-        .join(sizes, ["scope", "_list"]).persist())
-    running = Window.partitionBy("query_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    first = (order.withColumn("_before", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-             .where((F.col("_pos") < min_probes) | (F.col("_before") < F.col("k") * candidate_factor))
-             .select("query_id", "_list"))
-
-    def visit(chosen: DataFrame) -> DataFrame:
-        copies = (requests.join(chosen, "query_id")
-                  .withColumn("bucket", F.explode(F.sequence(F.col("_list") * n,
-                                                             F.col("_list") * n + n - 1))))
-        return _search(copies, copies_docs)
-
-    round_one = visit(first).persist()
-    ranked = _rank(round_one, requests)
-    kth = ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_got"), F.min("score").alias("_s"))
-    bound = 1.0 - F.pow(F.greatest(F.lit(0.0), F.col("_dist") - F.col("_radius")), 2) / 2.0
-    second = (order.join(first, ["query_id", "_list"], "left_anti")
-              .join(radius, "_list").join(kth, "query_id", "left")
-              .where(F.col("_got").isNull() | (F.col("_got") < F.col("k"))
-                     | (bound >= F.col("_s") - 1e-9))
-              .select("query_id", "_list"))
-    return _rank(round_one.unionByName(visit(second)), requests)
+    visits = F.transform(lists_to_visit(F.col("query_vector"), F.col("k"), centroids, sizes, probes, candidates),
+                         listed)
+    general = requests.where("scope = ''").withColumn("scope", F.explode(visits))
+    return _search(general.unionByName(requests.where("scope != ''")), filed, tile_rows)
 
 
 def with_unit(df: DataFrame, src: str, out: str) -> DataFrame:
@@ -306,37 +294,31 @@ def kmeans_clusters(index_docs: DataFrame, k: int = 12, dimension: int = INDEX_D
             .select("doc_id", F.col("label").alias("cluster"), dist.alias("distance")))
 
 
-def near_duplicate_pairs(index_docs: DataFrame, threshold: float = 0.98, blocks: int | None = None,
-                         dimension: int = INDEX_DIMENSION, seed: int = 7) -> DataFrame:
+def near_duplicate_pairs(index_docs: DataFrame, threshold: float = 0.98, blocks: int = 16,
+                         dimension: int = INDEX_DIMENSION, tile_rows: int = TILE_ROWS,
+                         seed: int = 7) -> DataFrame:
     """Pairs of one user's documents with cosine similarity >= threshold.
 
     Vectors are normalised; cosine >= t means distance <= d = sqrt(2 - 2t).
     Each document is filed under its nearest centroid and probes all
     centroids within (nearest distance + 2d), so every qualifying pair meets
-    under the first document's centroid; the exact cosine then filters.
-    The number of centroids grows with the index (about sqrt(N), at least
-    16) so blocks stay small.
+    under the first document's centroid, where the exact cosine decides.
+    Only pairs that pass leave a task.
     """
-    radius = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
-    docs = with_unit(prepare_documents(index_docs, dimension), "vector", "unit")
-    distinct = distinct_vectors(docs, "unit")
-    wanted = blocks or max(16, int(round(math.sqrt(distinct))))
-    model = kmeans_model(docs.select(F.col("unit").alias("vector")), max(1, min(wanted, distinct)),
-                         seed)
-    cents = np.array([c for c in model.clusterCenters()])
-    # Both centroid lookups run once per document; the filed rows are reused
-    # by both sides of the join.
-    filed = (docs.withColumn("_home", nearest_centroids(F.col("unit"), cents, 1)[0])
-             .withColumn("_probes", centroids_within(F.col("unit"), cents, 2 * radius + 1e-6))
-             .drop("unit").persist())
-    home = filed.select("user", F.col("_home").alias("block"), F.col("doc_id").alias("doc_id_a"),
-                        F.col("vector").alias("va"))
-    # A little slack (above) covers rounding of the normalised float vectors.
-    probe = filed.select("user", F.explode("_probes").alias("block"),
-                         F.col("doc_id").alias("doc_id_b"), F.col("vector").alias("vb"))
-    pairs = home.join(probe, ["user", "block"]).where(F.col("doc_id_a") < F.col("doc_id_b"))
-    return (pairs.select("doc_id_a", "doc_id_b", F.col("user").alias("user_id"),
-                         cosine(F.col("va"), F.col("vb")).alias("score"))
-            .where(F.col("score") >= threshold))
-
-
+    # A little slack covers rounding of the distances.
+    margin = 2 * math.sqrt(max(0.0, 2.0 - 2.0 * threshold)) + 1e-6
+    docs = prepare_documents(index_docs, dimension)
+    centroids, _ = fit_centroids(docs, blocks, dimension, seed=seed)
+    near = docs.withColumn("near", nearest_centroids(F.col("vector"), centroids, margin))
+    home = near.select("user", F.col("near")[0].alias("block"), "doc_id", "vector")
+    probe = near.select("user", F.explode("near").alias("block"), "doc_id", "vector")
+
+    def close(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        scores = _unit(a["vector"]) @ _unit(b["vector"]).T if len(a) and len(b) else np.zeros((0, 0))
+        i, j = np.nonzero(scores >= threshold)
+        pairs = pd.DataFrame({"doc_id_a": a["doc_id"].to_numpy()[i], "doc_id_b": b["doc_id"].to_numpy()[j],
+                              "user_id": a["user"].to_numpy()[i], "score": scores[i, j]})
+        return pairs[pairs["doc_id_a"] < pairs["doc_id_b"]]
+
+    return tile_groups(home, probe, ["user", "block"], "doc_id", "doc_id", tile_rows).applyInPandas(
+        close, "doc_id_a string, doc_id_b string, user_id string, score double")

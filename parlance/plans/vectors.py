@@ -23,7 +23,7 @@ def knn_search_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def knn_search_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each search request's k nearest insights by inverted-list search."""
-    return ops.knn_ivf(_requests(spark, tables_dir), _index(spark, tables_dir))
+    return ops.knn_lists(_requests(spark, tables_dir), _index(spark, tables_dir))
 
 
 def near_duplicate_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,3 +103,22 @@ def test_clusters_are_a_fixed_point(spark, folder):
         dists = {c: np.linalg.norm(vecs[r.doc_id] - m) for c, m in cents.items()}
         assert abs(r.distance - dists[r.cluster]) <= 1e-4 * max(1.0, dists[r.cluster])
         assert dists[r.cluster] <= min(dists.values()) * (1 + 1e-4) + 1e-9
+
+
+def test_small_tiles_change_nothing(spark):
+    from parlance.operators import vectors as ops
+    folder = tables_dir("sf0.01")
+    docs, requests = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("index_documents", "search_requests"))
+    whole = {(r.query_id, r.rank): r.score for r in ops.knn_exact(requests, docs).collect()}
+    tiled = {(r.query_id, r.rank): r.score for r in ops.knn_exact(requests, docs, tile_rows=3).collect()}
+    assert tiled == pytest.approx(whole, abs=1e-9) and whole
+    pairs = [{(r.doc_id_a, r.doc_id_b) for r in ops.near_duplicate_pairs(docs, 0.9, tile_rows=n).collect()} for n in (2, 2000)]
+    assert pairs[0] == pairs[1]
+
+
+def test_search_of_an_empty_index(spark):
+    from parlance.operators import vectors as ops
+    folder = tables_dir("sf0.001")
+    docs, requests = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("index_documents", "search_requests"))
+    assert ops.knn_lists(requests, docs.limit(0)).count() == 0
+    assert ops.near_duplicate_pairs(docs.limit(0)).count() == 0
