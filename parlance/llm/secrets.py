@@ -8,6 +8,8 @@ neighbouring words.  Everything runs in DataFrame functions and Spark ML.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -39,6 +41,11 @@ def _any_of(words: list[str]) -> str:
     return "|".join(sorted(words, key=len, reverse=True))
 
 
+def _names(words: list[str]) -> str:
+    """What a name that holds one of ``words`` looks like right before its value."""
+    return rf"""(?:{_any_of(words)})[\w.\-]*["']?(?:\s*[:=]+>?\s*|\s+(?:is\s+)?)["']?$"""
+
+
 def _changes(text: Column, one: str, other: str) -> Column:
     """How often a character of one kind stands next to one of the other kind."""
     border = f"(?<=[{one}])(?=[{other}])|(?<=[{other}])(?=[{one}])"
@@ -60,6 +67,8 @@ def _features() -> dict[str, Column]:
         "sample_value": low.rlike(_any_of(SAMPLE_WORDS)),
         "secret_before": before.rlike(_any_of(SECRET_WORDS)),
         "other_before": before.rlike(_any_of(OTHER_WORDS)),
+        "secret_named": before.rlike(_names(SECRET_WORDS)),
+        "other_named": before.rlike(_names(OTHER_WORDS)),
         "assigned": before.rlike("""[=:]\\s*["']?$"""),
         "quoted": before.rlike("""["']$""") & after.rlike("""^["']"""),
         "sample_near": F.concat(before, F.lit(" "), after).rlike(_any_of(SAMPLE_WORDS)),
@@ -72,8 +81,8 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       path_col: str = "source") -> DataFrame:
     """Each run of 16 or more key characters that has a digit, in its context.
 
-    ``doc_id``, ``path``, ``start`` (characters before it), ``value``, ``before`` and
-    ``after``.  A text without one, or null, gives no row.  Other columns are ignored.
+    ``doc_id``, ``path``, ``start`` (characters before it), ``value``, and the 40
+    characters of text ``before`` and ``after`` it, other candidates included.  A text without one, or null, gives no row.  Other columns are ignored.
     """
     found = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(path_col).cast("string").alias("path"),
                          F.col(text_col).alias("text"))
@@ -87,9 +96,16 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         lambda done, x: F.struct((done["at"] + x["gap"] + x["value"]).alias("at"),
                                  F.concat(done["starts"], F.array(done["at"] + x["gap"])).alias("starts")),
         lambda done: done["starts"])
-    before = F.transform("gaps", lambda gap: F.right(gap, F.lit(CONTEXT_CHARS)))
-    after = F.transform(F.slice("gaps", 2, F.size("values")), lambda gap: F.left(gap, F.lit(CONTEXT_CHARS)))
-    return (found.select("doc_id", "path", F.inline(F.arrays_zip(
+    # Gaps and values in turn; as values are long, three of them and the gaps between always fill the context.
+    pieces = F.flatten(F.zip_with("gaps", "values", lambda gap, v: F.array(gap, v)))
+    near = 7
+
+    def context(side: Callable[[Column, Column], Column], first: Column, count: Column) -> Column:
+        return side(F.array_join(F.slice("pieces", first, count), ""), F.lit(CONTEXT_CHARS))
+
+    before = F.transform("values", lambda v, i: context(F.right, F.greatest(2 * i + 2 - near, F.lit(1)), F.least(2 * i + 1, F.lit(near))))
+    after = F.transform("values", lambda v, i: context(F.left, 2 * i + 3, F.lit(near)))
+    return (found.withColumn("pieces", pieces).select("doc_id", "path", F.inline(F.arrays_zip(
         starts.alias("start"), F.col("values").alias("value"), before.alias("before"), after.alias("after"))))
             .where(F.col("value").rlike("[0-9]")))
 
@@ -150,16 +166,20 @@ def example_findings(spark: SparkSession, rows: int = 6000, seed: int = 5) -> Da
     hexadecimal = F.substr(digits, F.lit(1), size)
     mixed = F.substr(F.regexp_replace(F.base64(F.unhex(digits)), "[/+=]", "k"), F.lit(1), size)
     key = pick("key", [hexadecimal, hexadecimal, F.upper(hexadecimal), mixed, mixed])
-    prose = pick("prose", ["of the ", "and so ", "was in. ", "\n", "for them, ", ""])
+    earlier = F.concat(pick("earlier", SECRET_WORDS + OTHER_WORDS), F.lit("="), F.substr(digits, F.lit(70), F.lit(16)), F.lit("\n"))
+    prose = pick("prose", ["of the ", "and so ", "was in. ", "\n", "for them, ", "", earlier, earlier])
     sign = pick("sign", [" = \"", "=\"", ": \"", "=", ": ", " = '", ":", " "])
+    owner = pick("owner", ["", "", "", "aws_", "database_", "my-", "profile_", "image_service_", "github."])
+    use = pick("use", ["", "", "", "_key", "_value", "-prod", "_v2"])
+    secret_name = F.concat(owner, pick("word", SECRET_WORDS), use)
     case = pick("case", [0, 0, 0, 1])
     parts = [w for w in DICTIONARY if w.isalpha()]
     name = F.concat(*(F.initcap(pick(f"part{i}", parts)) for i in range(4)))
     number = F.substr(F.regexp_replace(digits, "[a-f]", ""), F.lit(1), pick("digits", [16, 16, 16, 18, 20]))
     kinds = [  # is it a secret, what announces it, its value
-        (True, pick("word", SECRET_WORDS), key),
-        (True, pick("word", SECRET_WORDS), key),
-        (True, pick("word", SECRET_WORDS), key),
+        (True, secret_name, key),
+        (True, secret_name, key),
+        (True, secret_name, key),
         (False, pick("word", OTHER_WORDS), key),
         (False, F.lit(""), number),
         (False, pick("word", SECRET_WORDS + OTHER_WORDS), number),

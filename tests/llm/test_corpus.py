@@ -157,6 +157,30 @@ def test_secret_filter_on_held_out_findings(spark, docs, empty):
     assert secrets.find_secrets(empty, model=model).count() == 0
 
 
+@pytest.fixture(scope="module")
+def secret_model(spark):
+    return secrets.train_secret_filter(secrets.example_findings(spark))
+
+
+def judged(spark, model, texts):
+    """Per text, its candidates as (value, is it a secret), each checked to lie in its context."""
+    df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = [[] for _ in texts]
+    for r in secrets.find_secrets(df, model=model).orderBy("doc_id", "start").collect():
+        text, end = texts[r.doc_id], r.start + len(r.value)
+        assert (r.before, r.value, r.after) == (text[max(0, r.start - 40):r.start], text[r.start:end], text[end:end + 40])
+        found[r.doc_id].append((r.value, r.is_secret))
+    return found
+
+
+KEY = "04dbebab91ab85687d33eeaaf9ac699e1188f962"  # made up for these tests, as are all keys below
+
+
+def test_secrets_with_long_names(spark, secret_model):
+    texts = [f'aws_secret_access_key = "{KEY}"', f"é STRIPE_SECRET_KEY: {KEY}\n", f'DATABASE_PASSWORD = "{KEY}" {KEY} {KEY} {KEY} end']
+    assert all((KEY, True) in found for found in judged(spark, secret_model, texts))
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 600
     rows = [(1, "http://a/ b\r\nX: y", page), (2, None, page), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"),
