@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from parlance.llm.storage import written
 
-CANDIDATE = r"[A-Za-z0-9+/_=\-]{16,}+"
+# '=' only pads the end of a value: before another one, quoted or not, it assigns.
+CANDIDATE = r"""[A-Za-z0-9+/_\-]{16,}+(?:={1,2}(?!["']?[A-Za-z0-9+/_=\-]))?+"""
 CONTEXT_CHARS = 40
 REDACTED = "[secret]"
 

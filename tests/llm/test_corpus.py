@@ -181,6 +181,12 @@ def test_secrets_with_long_names(spark, secret_model):
     assert all((KEY, True) in found for found in judged(spark, secret_model, texts))
 
 
+def test_secrets_in_unquoted_assignments(spark, secret_model):
+    texts = [f"API_KEY={KEY}\n", f"password={KEY}", f"http://a.bc/x?token={KEY}&y=1", f"aws_secret_access_key={KEY}", f"token={KEY}==\n"]
+    found = judged(spark, secret_model, texts)
+    assert all((KEY, True) in f for f in found[:4]) and found[4] == [(KEY + "==", True)]
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 600
     rows = [(1, "http://a/ b\r\nX: y", page), (2, None, page), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"),
