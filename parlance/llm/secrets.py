@@ -37,6 +37,11 @@ DICTIONARY = SECRET_WORDS + OTHER_WORDS + SAMPLE_WORDS + [
     "home", "local", "share", "lib", "main", "model", "view", "control", "create", "update", "delete", "get", "set",
     "here", "from", "with", "the", "and", "for", "that", "this", "tion", "ing", "ment", "able", "test", "www", "com"]
 
+# Long plain words are made of these in the examples.
+SYLLABLES = ["inter", "contra", "ver", "ge", "be", "un", "re", "trans", "for", "al", "na", "mi", "to", "lu", "so", "per",
+             "schaft", "lich", "keit", "ung", "ness", "less", "ship", "ist", "ized", "ation", "mente", "eaux", "elle",
+             "ting", "tra", "ple", "donau", "dampf", "haus", "graph", "logy", "cal", "ly", "ity", "ous", "the", "er", "en"]
+
 
 def _any_of(words: list[str]) -> str:
     return "|".join(sorted(words, key=len, reverse=True))
@@ -62,6 +67,7 @@ def _features() -> dict[str, Column]:
         "digit_changes": _changes(value, "0-9", "A-Za-z") / length,
         "case_changes": _changes(value, "a-z", "A-Z") / length,
         "vowel_changes": _changes(low, "aeiou", "b-df-hj-np-tv-z") / length,
+        "consonants": 1 - F.length(F.regexp_replace(low, "[b-df-hj-np-tv-z]{4,}", "")) / length,
         "digit_share": F.length(F.regexp_replace(value, "[^0-9]", "")) / length,
         "distinct_share": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(16)),
         "coverage": 1 - F.length(F.regexp_replace(low, _any_of(DICTIONARY), "")) / length,
@@ -80,7 +86,7 @@ def _features() -> dict[str, Column]:
 
 def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       path_col: str = "source") -> DataFrame:
-    """Each run of 16 or more key characters that has a digit, in its context.
+    """Each run of 16 or more key characters that has a letter or digit, in its context.
 
     ``doc_id``, ``path``, ``start`` (characters before it), ``value``, and the 40
     characters of text ``before`` and ``after`` it, other candidates included.  A text without one, or null, gives no row.  Other columns are ignored.
@@ -88,7 +94,7 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(path_col).cast("string").alias("path"),
                          F.col(text_col).alias("text"))
              .select("doc_id", "path", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"), "text")
-             .where(F.exists("values", lambda v: v.rlike("[0-9]")))
+             .where(F.size("values") > 0)
              .withColumn("gaps", F.split("text", CANDIDATE)))
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
     starts = F.aggregate(
@@ -108,7 +114,7 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     after = F.transform("values", lambda v, i: context(F.left, 2 * i + 3, F.lit(near)))
     return (found.withColumn("pieces", pieces).select("doc_id", "path", F.inline(F.arrays_zip(
         starts.alias("start"), F.col("values").alias("value"), before.alias("before"), after.alias("after"))))
-            .where(F.col("value").rlike("[0-9]")))
+            .where(F.col("value").rlike("[A-Za-z0-9]")))
 
 
 def train_secret_filter(findings: DataFrame, trees: int = 40, depth: int = 7, seed: int = 3) -> PipelineModel:
@@ -162,11 +168,17 @@ def example_findings(spark: SparkSession, rows: int = 6000, seed: int = 5) -> Da
         return F.get(F.array(*(o if isinstance(o, Column) else F.lit(o) for o in options)),
                      F.pmod(roll(salt), F.lit(len(options))).cast("int"))
 
-    digits = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(f"{seed}{i}")), 256) for i in range(3)))
+    # Parts that several kinds of findings share are columns, which keeps the generated code small.
+    random_digits = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(f"{seed}{i}")), 256) for i in range(3)))
+    digits = F.col("digits")
     size = pick("size", [20, 24, 32, 32, 40, 40, 40, 64])
     hexadecimal = F.substr(digits, F.lit(1), size)
     mixed = F.substr(F.regexp_replace(F.base64(F.unhex(digits)), "[/+=]", "k"), F.lit(1), size)
     key = pick("key", [hexadecimal, hexadecimal, F.upper(hexadecimal), mixed, mixed])
+    few = pick("few", [16, 16, 20, 20, 24, 32, 40])
+    letters = F.substr(F.regexp_replace(F.base64(F.unhex(digits)), "[0-9/+=]", ""), F.lit(1), few)
+    capitals = F.substr(F.regexp_replace(F.upper(F.base64(F.unhex(digits))), "[0189/+=]", ""), F.lit(1), few)
+    few_digits = pick("letters", [letters, letters, F.upper(letters), capitals])
     earlier = F.concat(pick("earlier", SECRET_WORDS + OTHER_WORDS), F.lit("="), F.substr(digits, F.lit(70), F.lit(16)), F.lit("\n"))
     prose = pick("prose", ["of the ", "and so ", "was in. ", "\n", "for them, ", "", earlier, earlier])
     sign = pick("sign", [" = \"", "=\"", ": \"", "=", ": ", " = '", ":", " "])
@@ -176,12 +188,26 @@ def example_findings(spark: SparkSession, rows: int = 6000, seed: int = 5) -> Da
     case = pick("case", [0, 0, 0, 1])
     parts = [w for w in DICTIONARY if w.isalpha()]
     name = F.concat(*(F.initcap(pick(f"part{i}", parts)) for i in range(4)))
+    low_word = F.concat(*(pick(f"syllable{i}", SYLLABLES) for i in range(4)), pick("more", ["", *SYLLABLES]), pick("most", ["", *SYLLABLES]))
+    word = pick("capital", [low_word, low_word, F.initcap(low_word), F.upper(low_word)])
+    several = F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])", "_")
+    plain_name = pick("style", [name, F.lower(several), F.upper(several), F.lower(F.replace(several, F.lit("_"), F.lit("-"))),
+                                F.lower(F.replace(several, F.lit("_"), F.lit("/")))])
     number = F.substr(F.regexp_replace(digits, "[a-f]", ""), F.lit(1), pick("digits", [16, 16, 16, 18, 20]))
+    shared = {"key": key, "few_digits": few_digits, "secret_name": secret_name, "word": word, "name": name,
+              "plain_name": plain_name, "number": number, "mixed": mixed}
+    key, few_digits, secret_name, word, name, plain_name, number, mixed = map(F.col, shared)
     kinds = [  # is it a secret, what announces it, its value
         (True, secret_name, key),
         (True, secret_name, key),
         (True, secret_name, key),
+        (True, secret_name, few_digits),
         (False, pick("word", OTHER_WORDS), key),
+        (False, pick("word", OTHER_WORDS), few_digits),
+        (False, F.lit(""), word),
+        (False, secret_name, word),
+        (False, F.lit(""), plain_name),
+        (False, secret_name, plain_name),
         (False, F.lit(""), number),
         (False, pick("word", SECRET_WORDS + OTHER_WORDS), number),
         (False, pick("word", SECRET_WORDS + ["x"]), F.concat(name, F.substring(number, 1, 1))),
@@ -192,10 +218,12 @@ def example_findings(spark: SparkSession, rows: int = 6000, seed: int = 5) -> Da
     ]
     finding = F.get(F.array(*(F.struct(F.lit(s).alias("is_secret"), w.alias("word"), v.alias("value")) for s, w, v in kinds)),
                     F.pmod("id", F.lit(len(kinds))).cast("int"))
-    before = F.concat(prose, F.when(finding["word"] == "", "").otherwise(F.concat(finding["word"], sign)))
-    quote = F.when(before.endswith('"'), '"').when(before.endswith("'"), "'").otherwise("")
-    return (spark.range(0, rows, 1, 4).select(
-        finding["value"].alias("value"), F.when(case == 1, F.upper(before)).otherwise(before).alias("before"),
+    announced = F.concat(prose, F.when(F.col("finding.word") == "", "").otherwise(F.concat("finding.word", sign)))
+    before = F.when(case == 1, F.upper(announced)).otherwise(announced)
+    quote = F.when(F.endswith("before", F.lit('"')), '"').when(F.endswith("before", F.lit("'")), "'").otherwise("")
+    return (spark.range(0, rows, 1, 4).withColumn("digits", random_digits).withColumns(shared)
+            .withColumn("finding", finding).withColumn("before", before).select(
+        F.col("finding.value").alias("value"), "before",
         F.concat(quote, pick("after", [" in the", "\n", ", and", ";", ""])).alias("after"),
         pick("path", ["src/main.py", "config/app.yml", ".env", "notes.txt", "web", None]).alias("path"),
-        finding["is_secret"].alias("is_secret")).where(F.length("value") >= 16))
+        F.col("finding.is_secret").alias("is_secret")).where(F.length("value") >= 16))

@@ -187,6 +187,13 @@ def test_secrets_in_unquoted_assignments(spark, secret_model):
     assert all((KEY, True) in f for f in found[:4]) and found[4] == [(KEY + "==", True)]
 
 
+def test_secrets_without_a_digit(spark, secret_model):
+    keys = ["kXjQwPlmNbVcRtYuHgZd", "QKZJXWVBTRMNPLHG", "bTqLmZxWcRpVnKsJdFhG"]
+    plain = ["internationalization", "Donaudampfschifffahrt", "getUserAccessToken", "aws_secret_access_key"]
+    found = judged(spark, secret_model, [f'token = "{v}"' for v in keys + plain] + ["-" * 40])
+    assert found == [*([(v, True)] for v in keys), *([(v, False)] for v in plain), []]
+
+
 def test_archives_round_trip(spark):
     page = "<p>" + "é" * 600
     rows = [(1, "http://a/ b\r\nX: y", page), (2, None, page), (3, "u", None), (4, "u", ""), (5, "u", "short"), (6, "u", "short"),
