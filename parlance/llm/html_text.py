@@ -44,11 +44,28 @@ SCOPE = {"td", "th", "caption", "table"}
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"""
                     r"""((?:[^>=]++|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
-_NUMBER = re.compile(r"""\b(start|value|colspan)\s*=\s*["']?(\d{1,4})\b""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"'][^\s]*)))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+_NUMBER = re.compile(r"\s*(\d{1,4})\b")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+def _attributes(markup: str) -> dict[str, str]:
+    """Names in lower case and values; of a repeated name the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(markup):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
+def _hides(markup: str) -> bool:
+    if not _MAY_HIDE.search(markup):
+        return False
+    attributes = _attributes(markup)
+    return "hidden" in attributes or bool(_UNSEEN_STYLE.search(attributes.get("style", "")))
+
+
 class _Flow:
     """Lines of text under construction: the page, a list item or a table cell."""
 
@@ -134,7 +151,7 @@ class _Page:
             elif not self.hidden and name == "hr":
                 self.flow.block(True)
             return
-        hidden = name in UNSEEN or bool(attributes and _HIDDEN.search(attributes))
+        hidden = name in UNSEEN or bool(attributes and _hides(attributes))
         self.hidden += hidden
         self.count[name] += 1
         around = None
@@ -142,7 +159,8 @@ class _Page:
             if name in BLOCKS:
                 # A list inside a list item does not stand apart from it.
                 self.flow.block(name in APART and not (name in ("ul", "ol") and self.lists))
-            numbers = {k.lower(): int(v) for k, v in _NUMBER.findall(attributes)} if attributes else {}
+            numbers = {k: int(n[1]) for k, v in _attributes(attributes).items() if (n := _NUMBER.match(v))} \
+                if attributes and name in ("ol", "li", "td", "th") else {}
             if name in ("ul", "menu"):
                 self.lists.append(None)
             elif name == "ol":

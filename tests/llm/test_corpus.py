@@ -219,6 +219,8 @@ def test_archives_round_trip(spark):
     ("<table><tr><th>Name<th>Qty<tr><td>apples<td>10</table>", "Name    Qty\napples  10"),
     ("<div hidden>no</div><span style='display: none'>no</span>yes<script>var t='</p>'</script>", "yes"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<a title='x > y'>t</a>", "t"), ("</p></table><td>x<unclosed", "x"),
+    ("<div class='nav hidden lg:flex'>a</div><p title=\"a hidden gem\">b<p data-x='display:none'>c", "a\n\nb\n\nc"),
+    ("<i HIDDEN=''>no</i><i style=\"color:red; visibility:hidden\">no</i><i class=x hidden>no</i>yes", "yes"),
 ])
 def test_visible_text(markup, text):
     assert html_text.visible_text(markup) == text
