@@ -38,6 +38,8 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
+# What may stand in a head; anything else ends it.
+HEAD_CONTENT = set("title meta link base style script noscript template basefont bgsound noframes".split())
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "td", "th", "caption", "thead", "tbody", "tfoot", "option", "legend"}
 # A table cell keeps tags inside from closing what is outside.
 SCOPE = {"td", "th", "caption", "table"}
@@ -134,11 +136,15 @@ class _Page:
         self.spans: list[int] = []
 
     def text(self, text: str) -> None:
+        if self.hidden and self.open[-1][0] == "head" and text.strip(" \t\n\r\f"):
+            self._close()
         if not self.hidden and text:
             text = html.unescape(text) if "&" in text else text
             self.flow.verbatim(text) if self.count["pre"] else self.flow.text(text)
 
     def start(self, name: str, attributes: str) -> None:
+        if self.hidden and self.open[-1][0] == "head" and name not in HEAD_CONTENT:
+            self._close()
         if name in ENDS_PARAGRAPH and self.count["p"]:
             self._end_within({"p"}, SCOPE)
         if name in IMPLIED_ENDS:

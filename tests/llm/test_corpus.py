@@ -221,6 +221,8 @@ def test_archives_round_trip(spark):
     ("<pre>a\n  b</pre>", "a\n  b"), ("<a title='x > y'>t</a>", "t"), ("</p></table><td>x<unclosed", "x"),
     ("<div class='nav hidden lg:flex'>a</div><p title=\"a hidden gem\">b<p data-x='display:none'>c", "a\n\nb\n\nc"),
     ("<i HIDDEN=''>no</i><i style=\"color:red; visibility:hidden\">no</i><i class=x hidden>no</i>yes", "yes"),
+    ("<html><head><title>T</title><p>text", "text"), ("<head>\n<meta charset=x><style>p {}</style>\nbare <b>text</b>", "bare text"),
+    ("<head><template><p>no</p></template><link rel=x></head><body>yes", "yes"),
 ])
 def test_visible_text(markup, text):
     assert html_text.visible_text(markup) == text
