@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("head script style template noscript title iframe object svg math canvas audio video select datalist textarea".split())
+UNSEEN = set("head script style template noscript title iframe object canvas audio video datalist "
+             "annotation annotation-xml defs desc metadata symbol clippath mask pattern marker".split())
 # Elements whose content is text up to their end tag, whatever it looks like.
 RAW = set("script style title textarea noscript iframe".split())
 # Blank lines around a block: none for those that only start a new line.
 APART = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure hr".split())
 BLOCKS = APART | set("html body div section article aside header footer nav main address form fieldset legend details "
-                     "summary dialog dd dt li figcaption center tr td th caption thead tbody tfoot option menu".split())
+                     "summary dialog dd dt li figcaption center tr td th caption thead tbody tfoot option optgroup menu text foreignobject".split())
 # What a start tag ends, and the elements within which it looks for it.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -37,10 +38,13 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select", "datalist", "optgroup"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
 }
 # What may stand in a head; anything else ends it.
 HEAD_CONTENT = set("title meta link base style script noscript template basefont bgsound noframes".split())
-ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "td", "th", "caption", "thead", "tbody", "tfoot", "option", "legend"}
+ENDS_PARAGRAPH = BLOCKS - {"html", "body", "tr", "td", "th", "caption", "thead", "tbody", "tfoot", "option", "optgroup", "legend",
+                           "text", "foreignobject"}
 # A table cell keeps tags inside from closing what is outside.
 SCOPE = {"td", "th", "caption", "table"}
 
@@ -88,6 +92,9 @@ class _Flow:
         self.space = words[-1] == " "
 
     def verbatim(self, text: str) -> None:
+        if self.space and self.line:
+            self.line.append(" ")
+        self.space = False
         first, *rest = text.split("\n")
         self.line.append(first)
         for line in rest:
@@ -140,7 +147,7 @@ class _Page:
             self._close()
         if not self.hidden and text:
             text = html.unescape(text) if "&" in text else text
-            self.flow.verbatim(text) if self.count["pre"] else self.flow.text(text)
+            self.flow.verbatim(text) if self.count["pre"] or self.count["textarea"] else self.flow.text(text)
 
     def start(self, name: str, attributes: str) -> None:
         if self.hidden and self.open[-1][0] == "head" and name not in HEAD_CONTENT:
@@ -182,6 +189,9 @@ class _Page:
                 elif name in ("td", "th"):
                     self.spans.append(max(1, min(numbers.get("colspan", 1), 1000)))
         self.open.append((name, hidden, around))
+        # Only drawings and formulas have elements that end in their own start tag.
+        if attributes.endswith("/") and (self.count["svg"] or self.count["math"]):
+            self._close()
 
     def end(self, name: str) -> None:
         if name == "br":
@@ -277,9 +287,11 @@ def visible_text(markup: str | None) -> str:
             page.end(name)
             continue
         page.start(name, token[3])
-        if name in RAW:
+        if name in RAW and page.open and page.open[-1][0] == name:
             end = re.compile(f"</{re.escape(name)}(?=[\\s/>])", re.I).search(markup, at)
-            at = end.start() if end else len(markup)
+            start, at = at, end.start() if end else len(markup)
+            if name == "textarea":
+                page.text(markup[start:at].removeprefix("\n"))
     page.text(markup[at:])
     return page.finish()
 

@@ -223,6 +223,10 @@ def test_archives_round_trip(spark):
     ("<i HIDDEN=''>no</i><i style=\"color:red; visibility:hidden\">no</i><i class=x hidden>no</i>yes", "yes"),
     ("<html><head><title>T</title><p>text", "text"), ("<head>\n<meta charset=x><style>p {}</style>\nbare <b>text</b>", "bare text"),
     ("<head><template><p>no</p></template><link rel=x></head><body>yes", "yes"),
+    ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>", "x=1"),
+    ("<p>a <svg><title>no</title><defs/><style/><defs><text>no</text></defs><path d='M0'/><text>Jan</text><text>Feb</text></svg>", "a\nJan\nFeb"),
+    ("Size <select><option hidden>no<option>S<option>M</select>", "Size\nS\nM"),
+    ("Note: <textarea>\na &lt; <b>\n  c</textarea> end", "Note: a < <b>\n  c end"),
 ])
 def test_visible_text(markup, text):
     assert html_text.visible_text(markup) == text
