@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 T = TypeVar("T")
+BLANKS = [c.encode() for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
@@ -25,6 +26,45 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
                 pa.default_memory_pool().release_unused()
 
 
+def safe_cuts(joined: Iterable[bytes]) -> np.ndarray:
+    """Pairs of neighbouring bytes between which a text may be cut into words.
+
+    These are a letter, digit or mark before a space, and an ASCII letter or digit before
+    an ASCII mark.  What one of ``joined`` holds side by side is not cut.
+    """
+    safe = np.zeros((256, 256), bool)
+    printed = np.arange(33, 127)
+    word = np.array([chr(c).isalnum() for c in printed])
+    safe[np.ix_(printed[word], printed[~word])] = True
+    safe[33:127, 32] = safe[128:, 32] = True
+    for piece in joined:
+        known = np.frombuffer(piece, np.uint8)
+        safe[known[:-1], known[1:]] = False
+    return safe
+
+
+def cut_into_words(texts: pa.StringArray, safe: np.ndarray) -> pa.ListArray:
+    """Cut texts without nulls wherever ``safe`` allows; all characters stay."""
+    texts = pa.concat_arrays([texts])
+    ends = string_offsets(texts)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:ends[-1]]
+    at = np.flatnonzero(safe[data[:-1], data[1:]]) + 1
+    cut = np.zeros(len(data) + 1, bool)
+    cut[at] = True
+    wide = at[data[at - 1] >= 128]
+    for code in BLANKS:  # the space after a wider kind of blank belongs to it
+        same = np.logical_and.reduce([data[wide - len(code) + i] == byte for i, byte in enumerate(code)])
+        cut[wide[same]] = False
+    cut[ends] = True
+    at = np.flatnonzero(cut)
+    words = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int32)), texts.buffers()[2])
+    return pa.ListArray.from_arrays(np.searchsorted(at, ends).astype(np.int32), words)
+
+
+def string_offsets(texts: pa.StringArray) -> np.ndarray:
+    return np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+
+
 class WordEncoder:
     """Turns lists of words into lists of ids, calling ``encode`` once per distinct word.
 

@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parlance.llm import (html_text, mixing, piece_tokenizer, quality_classifier, quality_rules, secrets, simhash,
-                          token_files, vector_dedup, warc)
+from parlance.llm import (html_text, mixing, packing, piece_tokenizer, quality_classifier, quality_rules, secrets,
+                          simhash, token_alignment, token_files, vector_dedup, warc)
+from parlance.llm.storage import written
 from parlance.session import new_work_dir
 from parlance.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
@@ -33,7 +35,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = warc.write_archives(warc.plan_records(read_table(spark, tables_dir, "pages")), f"{folder}/crawl",
                                   date="2026-01-01T00:00:00Z")
     records = warc.read_records(warc.normalise_archives(written, f"{folder}/archive"))
-    page = partial(F.regexp_extract, pattern=r"(\d+)$", idx=1)
+    page = partial(F.regexp_extract, pattern=r"(-?\d+)$", idx=1)
     return records.select(
         page("record_id").try_cast("long").alias("page_id"), "payload_bytes",
         F.col("digest").alias("payload_digest"), "record_type",
@@ -95,11 +97,29 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document, or each piece of a long one, lies in training sequences of 4096 tokens."""
+    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_TOKENIZER), END_ID)
+    crc32 = F.arrow_udf(_id_checksums, "long")
+    return packed.select("doc_id", "piece", "start", "length", crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its links are in the corpus."""
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER),
+                                           tokenizer_path(PIECE_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    supported = token_alignment.link_support(written(aligned.withColumn("groups", digest), "aligned"))
+    return supported.withColumnRenamed("groups", "groups_sha256")
+
+
+def _id_checksums(ids: pa.Array) -> pa.Array:
+    values = memoryview(ids.flatten().to_numpy().astype("<u4")).cast("B")
+    ends = (4 * np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])).tolist()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = batch.column("token_ids")
-        values = memoryview(ids.flatten().to_numpy().astype("<u4")).cast("B")
-        ends = (4 * np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])).tolist()
-        sums = [zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])]
         yield pa.record_batch({**{c: batch.column(c) for c in ("doc_id", "start", "n_tokens")},
-                               "ids_crc32": pa.array(sums, pa.int64())})
+                               "ids_crc32": _id_checksums(batch.column("token_ids"))})

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from parlance.llm.batches import WordEncoder, id_lists, in_turn, text_slices
+from parlance.llm.batches import text_slices
+from parlance.llm.word_tokenizer import load_encoder
 
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, token_ids array<int>"
 
@@ -81,7 +81,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _encode(tokenizer_file: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Encode sorted documents; ``shard_start`` counts the ids before them in the partition."""
-    encoder = _load(tokenizer_file)
+    encoder = load_encoder(tokenizer_file)
     start = 0
     for batch in text_slices(batches, "text", 5_000_000):
         ids = encoder.encode(pc.fill_null(batch.column("text"), ""))
@@ -94,49 +94,3 @@ def _encode(tokenizer_file: str, end_id: int, batches: Iterator[pa.RecordBatch])
             "shard_start": start + np.cumsum(sizes) - sizes, "n_tokens": sizes,
             "token_ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))})
         start += int(sizes.sum())
-
-
-@lru_cache(maxsize=1)
-def _load(tokenizer_file: str) -> _TextEncoder:
-    return _TextEncoder(Tokenizer.from_file(tokenizer_file))
-
-
-class _TextEncoder:
-    """Encodes each distinct word of a batch of texts once.
-
-    This holds for tokenizers that split at white space and drop it: a text's ids
-    are then those of its words, and punctuation after a letter or digit, an
-    apostrophe aside, is a word of its own.  Many words go into one call, with a
-    rare word of the vocabulary between them to tell their ids apart.
-    """
-    PUNCTUATION = r"([\p{L}\p{N}])([.,!?;:#*$%&]+)"
-    PER_CALL = 2000
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.by_word = WordEncoder(self._encode_words)
-        self.ignores_case = self._ids(["A Q"]).tolist() == self._ids(["a q"]).tolist()
-        if self._ids(["a b"]).tolist() != self._ids(["a", "b"]).tolist():
-            raise ValueError("the tokenizer must split at white space and drop it")
-        suffix = tokenizer.model.end_of_word_suffix or ""
-        self.rare, self.rare_id = next(
-            (word, i) for i in range(tokenizer.get_vocab_size(with_added_tokens=False) - 1, -1, -1)
-            if (word := tokenizer.id_to_token(i).removesuffix(suffix)).isalpha() and self._ids([word]).tolist() == [i])
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        texts = pc.ascii_lower(texts) if self.ignores_case else texts
-        spaced = pc.replace_substring_regex(texts, self.PUNCTUATION, r"\1 \2")
-        return self.by_word(pc.ascii_split_whitespace(spaced))
-
-    def _ids(self, texts: list[str]) -> np.ndarray:
-        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        return np.concatenate([np.zeros(0, np.int32), *(np.array(e.ids, np.int32) for e in in_turn(encode, texts))])
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        between = f"\n{self.rare}\n"
-        ids = self._ids([between.join([*words[i:i + self.PER_CALL], ""]) for i in range(0, len(words), self.PER_CALL)])
-        marks = np.flatnonzero(ids == self.rare_id)
-        if len(marks) != len(words):  # a word of the text holds the rare one
-            return id_lists([self._ids([w]) for w in words])
-        offsets = np.concatenate([[0], marks - np.arange(len(marks))]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.delete(ids, marks))
