@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -90,6 +91,14 @@ class WordEncoder:
         return pa.ListArray.from_arrays(found.offsets.take(pa.array(first)), found.values)
 
 
+def use_few_threads() -> None:
+    """Let the tokenizers library run two threads in this worker, unless set otherwise.
+
+    Spark keeps every core busy with a task of its own, and each thread holds on to memory.
+    """
+    os.environ.setdefault("RAYON_NUM_THREADS", "2")
+
+
 def in_turn(call: Callable[[list[str]], Iterable[T]], texts: list[str], size: int = 16) -> Iterator[T]:
     """Results of ``call`` over ``texts``, a few texts per call: tokenizers return far more than ids."""
     for i in range(0, len(texts), size):

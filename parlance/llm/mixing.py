@@ -67,43 +67,59 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), id_col: str = "do
 
     ``size`` is the number of words; ``shards`` has the output shard of each time the
     document is in the mix (none, one or two), and ``taken`` is the size times that.
-    A null or empty text has size 0 and may be drawn like any other.  The same table
+    A null or empty text has size 0 and may be drawn like any other.  Rows that share a
+    source and an id, or a text where they have no id, are drawn together.  The same table
     gives the same mix.  Other columns are ignored.
     """
+    sizes, units = _drawn_units(docs, mixture, id_col, text_col, source_col)
+    return (sizes.join(units, "unit")
+            .select("doc_id", "size", "source_size", "target",
+                    (F.col("size") * F.size("shards")).alias("taken"), "shards"))
+
+
+def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), id_col: str = "doc_id",
+                    text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The rows of ``docs`` as the mix takes them, shard after shard and shuffled within each.
+
+    A document drawn twice comes twice.
+    """
+    _, units = _drawn_units(docs, mixture, id_col, text_col, source_col)
+    drawn = units.select("unit", F.explode("shards").alias("shard"))
+    rows = docs.select(F.struct("*").alias("row"), _unit(id_col, text_col, source_col).alias("unit"))
+    return (rows.join(drawn, "unit").withColumn("order", F.xxhash64("unit", "shard", F.lit(mixture.seed)))
+            .repartitionByRange("shard", "order").sortWithinPartitions("shard", "order").select("row.*"))
+
+
+def _unit(id_col: str, text_col: str, source_col: str) -> Column:
+    """What is drawn as one: the rows of a source with this id, or with this text and no id."""
+    own = F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))
+    return F.xxhash64(own, F.col(source_col).cast("string"))
+
+
+def _drawn_units(docs: DataFrame, mixture: Mixture, id_col: str, text_col: str,
+                 source_col: str) -> tuple[DataFrame, DataFrame]:
+    """The size of each row, and per unit its source's figures and the shards it is drawn for."""
     sizes = written(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _unit(id_col, text_col, source_col).alias("unit")), "sizes")
     targets = written(source_targets(sizes, mixture), "targets")
-    placed = (sizes.join(targets, sizes.source.eqNullSafe(targets.source))
-              .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(mixture.seed)),
+    units = sizes.groupBy("unit", "source").agg(F.sum("size").alias("size"))
+    placed = (units.join(targets, units.source.eqNullSafe(targets.source))
+              .withColumn("block", F.pmod(F.xxhash64("unit", F.lit(mixture.seed)),
                                           F.ceil(F.col("n_docs") / mixture.block_docs)))
-              .select("doc_id", "size", "source_size", "target", "place", "block"))
+              .select("unit", "size", "source_size", "target", "place", "block"))
     draws = written(_draws(placed), "draws")
     ends = _shard_ends(draws.groupBy("place").count(), mixture)
     sharded = draws.join(ends, "place").withColumn(
         "shard", F.size(F.filter("ends", lambda end: end <= F.col("draw"))))
     whole = sharded.where("room is null").groupBy("place", "block").agg(F.sort_array(F.collect_list("shard")).alias("whole"))
     parts = (_fill(placed.join(sharded.where("room is not null"), ["place", "block"]), mixture.seed)
-             .groupBy("doc_id", "place").agg(F.sort_array(F.collect_list("shard")).alias("part")))
+             .groupBy("unit").agg(F.sort_array(F.collect_list("shard")).alias("part")))
     none = F.array().cast("array<int>")
     shards = F.concat(F.coalesce("whole", none), F.coalesce("part", none))
-    return (placed.join(whole, ["place", "block"], "left").join(parts, ["doc_id", "place"], "left")
-            .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.size(shards)).alias("taken"), shards.alias("shards")))
-
-
-def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture(), id_col: str = "doc_id",
-                    text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` as the mix takes them, shard after shard and shuffled within each.
-
-    A document drawn twice comes twice; one without an id is left out.
-    """
-    drawn = (mix_sources(docs, mixture, id_col, text_col, source_col)
-             .select("doc_id", "shards").dropDuplicates(["doc_id"])
-             .select("doc_id", F.explode("shards").alias("shard")))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"))
-    return (rows.join(drawn, "doc_id").withColumn("order", F.xxhash64("doc_id", "shard", F.lit(mixture.seed)))
-            .repartitionByRange("shard", "order").sortWithinPartitions("shard", "order").select("row.*"))
+    return sizes, (placed.join(whole, ["place", "block"], "left").join(parts, "unit", "left")
+                   .select("unit", "source_size", "target", shards.alias("shards")))
 
 
 def _draws(placed: DataFrame) -> DataFrame:
@@ -131,25 +147,25 @@ def _fill(members: DataFrame, seed: int) -> DataFrame:
 
     The smallest one left out comes too if the block then ends nearer to its room.
     """
-    order = F.xxhash64("doc_id", "draw", F.lit(seed))
+    order = F.xxhash64("unit", "draw", F.lit(seed))
     tried = members.groupBy("place", "draw", "shard", "room").agg(
-        F.array_sort(F.collect_list(F.struct(order.alias("order"), "doc_id", "size"))).alias("docs"))
-    none = F.lit(None).cast("struct<size:bigint,doc_id:bigint>")
+        F.array_sort(F.collect_list(F.struct(order.alias("order"), "unit", "size"))).alias("docs"))
+    none = F.lit(None).cast("struct<size:bigint,unit:bigint>")
     start = F.struct(F.col("room"), F.array().cast("array<bigint>").alias("taken"), none.alias("least"))
 
     def try_next(done: Column, doc: Column) -> Column:
         fits = doc["size"] <= done["room"]
-        left_out = F.struct(doc["size"].alias("size"), doc["doc_id"].alias("doc_id"))
+        left_out = F.struct(doc["size"].alias("size"), doc["unit"].alias("unit"))
         return F.struct(
             F.when(fits, done["room"] - doc["size"]).otherwise(done["room"]).alias("room"),
-            F.when(fits, F.concat(done["taken"], F.array(doc["doc_id"]))).otherwise(done["taken"]).alias("taken"),
+            F.when(fits, F.concat(done["taken"], F.array(doc["unit"]))).otherwise(done["taken"]).alias("taken"),
             F.when(fits, done["least"]).otherwise(F.least(done["least"], left_out)).alias("least"))
 
     def finish(done: Column) -> Column:
         nearer = done["least"]["size"] < 2 * done["room"]
-        return F.when(nearer, F.concat(done["taken"], F.array(done["least"]["doc_id"]))).otherwise(done["taken"])
+        return F.when(nearer, F.concat(done["taken"], F.array(done["least"]["unit"]))).otherwise(done["taken"])
 
-    return tried.select("place", "shard", F.explode(F.aggregate("docs", start, try_next, finish)).alias("doc_id"))
+    return tried.select("place", "shard", F.explode(F.aggregate("docs", start, try_next, finish)).alias("unit"))
 
 
 def _shard_ends(quotas: DataFrame, mixture: Mixture) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parlance.llm.batches import text_slices
-from parlance.llm.storage import written
 from parlance.llm.word_tokenizer import load_encoder
 
 PIECES = "doc_id long, piece int, start long, length int, part int, nth long, token_ids array<int>"
@@ -31,32 +30,38 @@ PIECES = "doc_id long, piece int, start long, length int, part int, nth long, to
 PLAN = ["length", "first", "count", "each", "sequence", "offset"]
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``sequence_id``, ``offset``, ``token_ids``.
+def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 4096,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``part``, ``nth``, ``token_ids``.
 
     A document is its tokens, without special ones, and ``end_id``; an empty or null text is
     that one id.  A document of more than ``capacity`` tokens is cut into pieces of that many,
-    the last as long as what is left; ``start`` counts the tokens before a piece.  The pieces
-    of a sequence lie side by side from ``offset`` 0 on.  Each row of ``docs`` is packed, also
-    repeated ones and those without an id.  Other columns are ignored.
+    the last as long as what is left; ``start`` counts the tokens before a piece.  ``part`` and
+    ``nth`` number the pieces of each length for ``place_pieces``.  Each row of ``docs`` counts,
+    also repeated ones and those without an id.  Other columns are ignored.
+    """
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.spark_partition_id().alias("part"))
+            .mapInArrow(partial(_cut, tokenizer_file, end_id, capacity), PIECES))
+
+
+def place_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+    """Replace ``part`` and ``nth`` by ``sequence_id`` and ``offset``, where pieces lie side by side from 0 on.
+
+    ``pieces`` is a written result of ``cut_documents``, with any columns beside ``length``,
+    ``part`` and ``nth``; leave the tokens out where they are not needed, as rows are shuffled.
     """
-    pieces = written(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                    F.spark_partition_id().alias("part"))
-        .mapInArrow(partial(_cut, tokenizer_file, end_id, capacity), PIECES), "pieces")
     by_part = pieces.groupBy("length", "part").agg(F.count("*").alias("count"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     numbered = by_part.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     counts = dict(by_part.groupBy("length").agg(F.sum("count")).collect())  # at most one row per possible length
-    placed = pieces.join(numbered, ["length", "part"]).withColumn(
-        "place", _placing(plan_sequences(counts, capacity))("length", F.col("before") + F.col("nth")))
-    return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
-                         "place.sequence_id", "place.offset", "token_ids")
+    place = _placing(plan_sequences(counts, capacity))("length", F.col("before") + F.col("nth"))
+    return (pieces.join(numbered, ["length", "part"]).withColumn("place", place)
+            .select(*(c for c in pieces.columns if c not in ("part", "nth")), "place.sequence_id", "place.offset"))
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """The sequences of ``pack_documents`` themselves: ``sequence_id``, ``doc_ids``, ``token_ids``."""
+    """The sequences themselves, from placed pieces with their tokens: ``sequence_id``, ``doc_ids``, ``token_ids``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return packed.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
         "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.flatten("pieces.token_ids").alias("token_ids"))

@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from parlance.llm.batches import WordEncoder, id_lists, in_turn, text_slices
+from parlance.llm.batches import WordEncoder, id_lists, in_turn, text_slices, use_few_threads
 
 MARKER = "▁"
 # Piece types and model types of the model file.
@@ -223,13 +223,14 @@ def _piece_bytes(text: str, kind: int) -> bytes:
 
 @lru_cache(maxsize=2)
 def _load(model_file: str) -> _PieceEncoder:
+    use_few_threads()
     with open(model_file, "rb") as f:
         return _PieceEncoder(f.read())
 
 
 def _encode(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = _load(model_file)
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", 1_000_000):
         ids, corrected = encoder.encode(pc.fill_null(batch.column("text"), ""))
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "token_ids": ids,
                                "n_tokens": pc.cast(ids.value_lengths(), pa.int64()),

@@ -99,9 +99,11 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document, or each piece of a long one, lies in training sequences of 4096 tokens."""
-    packed = packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_TOKENIZER), END_ID)
+    pieces = written(packing.cut_documents(read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_TOKENIZER), END_ID),
+                     "pieces")
     crc32 = F.arrow_udf(_id_checksums, "long")
-    return packed.select("doc_id", "piece", "start", "length", crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packing.place_pieces(pieces.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"),
+                                              "part", "nth", crc32("token_ids").alias("ids_crc32")))
 
 
 def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:

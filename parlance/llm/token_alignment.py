@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from parlance.llm.batches import WordEncoder, cut_into_words, safe_cuts, string_offsets, text_slices
+from parlance.llm.batches import WordEncoder, cut_into_words, safe_cuts, string_offsets, text_slices, use_few_threads
 from parlance.llm.storage import written
 
 ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, chunk long,"
@@ -132,6 +132,7 @@ def _chunk(held: list[tuple], chunk: int) -> Iterator[pa.RecordBatch]:
 
 @lru_cache(maxsize=1)
 def _load(tokenizer_file: str, piece_model_file: str) -> _Aligner:
+    use_few_threads()
     return _Aligner(Tokenizer.from_file(tokenizer_file), SentencePieceProcessor(model_file=piece_model_file))
 
 

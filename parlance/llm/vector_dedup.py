@@ -49,7 +49,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     Only vectors with equal, non-null ``within_col`` link.  A vector that is null,
     empty or zero, or holds a null or non-finite component, has no links, as has a
     row without an id; vectors of different lengths never link.  ``n_links`` counts
-    linked rows, repeated vectors included; ``component_id`` is the smallest id
+    the other ids linked; of rows that share an id, the one with the smallest group and
+    vector is compared, and all get its result.  ``component_id`` is the smallest id
     reachable over links, and ``kept`` marks the one vector that stays of each group.
     Other columns are ignored.
     """
@@ -59,6 +60,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
         "vec_id is not null and within is not null and size(vector) > 0"
         " and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
         " and exists(vector, x -> x != 0)")
+    usable = (usable.groupBy("vec_id").agg(F.min(F.struct("within", "vector")).alias("row"))
+              .select("vec_id", "row.vector", "row.within"))
     found = written(_linked(usable, params), "vector_links")
     counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     groups = connected_components(found.select("vec_id", "least"))

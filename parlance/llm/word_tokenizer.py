@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from parlance.llm.batches import WordEncoder, cut_into_words, id_lists, in_turn, safe_cuts
+from parlance.llm.batches import WordEncoder, cut_into_words, id_lists, in_turn, safe_cuts, use_few_threads
 
 
 @lru_cache(maxsize=1)
 def load_encoder(tokenizer_file: str) -> TextEncoder:
+    use_few_threads()
     return TextEncoder(Tokenizer.from_file(tokenizer_file))
 
 

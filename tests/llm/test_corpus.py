@@ -127,10 +127,34 @@ def test_mixture_meets_its_targets(docs, empty):
     assert sum(by_source) == pytest.approx(1.5 * total)
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(docs, mixture).collect()))
     mixed = mixing.mixed_documents(docs, mixture)
-    assert mixed.columns == docs.columns and mixed.count() == sum(len(r.shards) for r in rows if r.doc_id is not None)
+    assert mixed.columns == docs.columns and mixed.count() == sum(len(r.shards) for r in rows)
     assert mixing.mix_sources(empty).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [lambda i: i, lambda i: i // 3, lambda i: i if i % 2 else None])
+def test_words_taken_come_near_the_targets(spark, doc_id):
+    """With plain, repeated and missing ids; targets worked out by raising one level until it is used up."""
+    rng = random.Random(8)
+    rows = [(doc_id(i), prose(i, rng.randint(1, 60)), "abcd"[min(3, rng.randrange(12))]) for i in range(900)]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    weights, targets, left = dict(zip("abcd", (3, 1, 2, 3))), {}, 1.5 * sum(sizes.values())
+    while left > 1e-6 and len(targets) < 4:
+        open_ = [s for s in "abcd" if s not in targets]
+        share = {s: left * weights[s] / sum(weights[x] for x in open_) for s in open_}
+        full = {s: 2 * sizes[s] for s in open_ if share[s] >= 2 * sizes[s]}
+        targets |= full or share
+        left -= sum((full or share).values())
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)).collect()
+    taken = Counter()
+    for r in got:
+        assert r.taken <= 2 * r["size"]
+        taken[r.source_size] += r.taken
+    assert {r.source_size: r.target for r in got} == pytest.approx({sizes[s]: t for s, t in targets.items()})
+    assert all(abs(taken[sizes[s]] - targets[s]) <= 30 for s in targets)
+
+
 def test_shard_quotas_are_exact(spark):
     quotas = spark.createDataFrame([(0, 70), (1, 3), (2, 27)], "place int, count long")
     ends = {r.place: r.ends for r in mixing._shard_ends(quotas, mixing.Mixture(shards=7)).collect()}

@@ -38,7 +38,7 @@ def odd_texts(seed: int, n: int, more: tuple[str, ...] = ()) -> list[str | None]
 
 def docs_of(spark, texts):
     rows = [(i, t, "x", None, 7) for i, t in enumerate(texts)]
-    return spark.createDataFrame([*rows, (None, "no id", None, None, None), rows[-1]], DOCS).repartition(3)
+    return spark.createDataFrame([*rows, (None, "no id", None, None, None), *rows[-1:]], DOCS).repartition(3)
 
 
 def test_word_encoder_equals_the_library():
@@ -87,7 +87,8 @@ def test_plan_does_not_grow_with_the_corpus():
 def test_packing_keeps_every_token(spark):
     file = tokenizer_file("word_bpe_49k.json")
     texts = [*odd_texts(2, 60), "one two three " * 40, "x " * 63]
-    packed = packing.pack_documents(docs_of(spark, texts), file, end_id=1, capacity=32).persist()
+    pieces = written(packing.cut_documents(docs_of(spark, texts), file, end_id=1, capacity=32), "pieces")
+    packed = packing.place_pieces(pieces, capacity=32).persist()
     library = Tokenizer.from_file(file)
     want = Counter()
     for doc_id, text in [*enumerate(texts), (None, "no id"), (len(texts) - 1, texts[-1])]:
@@ -98,7 +99,8 @@ def test_packing_keeps_every_token(spark):
     whole = {r.sequence_id: r.token_ids for r in packing.packed_sequences(packed).collect()}
     assert all(whole[r.sequence_id][r.offset:r.offset + r.length] == r.token_ids for r in rows)
     assert sum(map(len, whole.values())) == sum(r.length for r in rows) and max(map(len, whole.values())) <= 32
-    assert packing.pack_documents(packed.select("doc_id", F.lit("").alias("text")).limit(0), file, 1).count() == 0
+    none = written(packing.cut_documents(docs_of(spark, []).limit(0), file, 1), "none")
+    assert packing.place_pieces(none).count() == 0
 
 
 def align_slowly(text: str | None, a: Tokenizer, b: SentencePieceProcessor) -> tuple[int, int, str, Counter]:
