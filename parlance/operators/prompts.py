@@ -120,6 +120,24 @@ def poll_timeline(prompt_files: DataFrame, path: str = SUMMARY_PROMPT_PATH) -> D
             .select("poll_id", F.col("polled_at").alias("start"), "end", "prompt"))
 
 
+def prompt_spans(prompt_files: DataFrame, path: str = SUMMARY_PROMPT_PATH) -> DataFrame:
+    """[start, end) per span of neighbouring polls that saw the same content (NULL while the file is absent).
+
+    Most polls find nothing new, so there are far fewer spans than polls.
+    """
+    order = Window.orderBy("start", "poll_id")
+    polls = poll_timeline(prompt_files, path).withColumn("nth", F.row_number().over(order))
+    before = F.lag("prompt").over(order)
+    changes = polls.withColumn("same", before.eqNullSafe(F.col("prompt"))).where((F.col("nth") == 1) | ~F.col("same"))
+    return changes.withColumn("end", F.lead("start").over(order)).select("start", "end", "prompt")
+
+
+def prompt_content_at(df: DataFrame, time_col: str, prompt_files: DataFrame,
+                      path: str = SUMMARY_PROMPT_PATH) -> DataFrame:
+    """Add ``prompt``: the file's content in the latest poll at or before the row's time."""
+    return asof_join(df, time_col, prompt_spans(prompt_files, path))
+
+
 def prompt_at(df: DataFrame, time_col: str, prompt_files: DataFrame,
               path: str = SUMMARY_PROMPT_PATH) -> DataFrame:
     """Add ``poll_id`` and ``prompt``: the file's content in the latest poll at or before the row's time."""

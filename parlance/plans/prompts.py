@@ -249,8 +249,8 @@ def missing_prompt_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def guard_empty_prompt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message with the summary prompt in force when received; fails on an empty one."""
-    timed = pr.prompt_at(_messages(spark, tables_dir).select("message_id", "received_at"),
-                         "received_at", _prompt_files(spark, tables_dir))
+    timed = pr.prompt_content_at(_messages(spark, tables_dir).select("message_id", "received_at"),
+                                 "received_at", _prompt_files(spark, tables_dir))
     return timed.select("message_id", "received_at",
                         pr.guard_empty_prompt(F.col("prompt"),
                                               "summary prompt is empty or missing").alias("prompt"))
