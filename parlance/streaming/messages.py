@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parlance.functions.columns import folded_user, utc_date
 from parlance.operators.messages import first_delivery
 from parlance.sources.tables import CONVERSATION_MESSAGES_SCHEMA
 from parlance.streaming.sources import reject_misfit_files, trigger_kwargs
-from parlance.streaming.state import write_batch
+from parlance.streaming.state import BATCH_COL, read_state, write_state
 
 # Columns the message table promises never to be NULL; a row without one
 # does not fit the landing schema.
@@ -67,6 +68,15 @@ def deduplicated_messages(spark: SparkSession, table: str) -> DataFrame:
     return first_delivery(spark.read.schema(CONVERSATION_MESSAGES_SCHEMA).parquet(table))
 
 
+def _partials_schema(group: T.StructField) -> T.StructType:
+    return T.StructType([group, T.StructField("items", T.LongType()), T.StructField("deliveries", T.LongType()),
+                         T.StructField("last_published", T.TimestampType())])
+
+
+USER_PARTIALS_SCHEMA = _partials_schema(T.StructField("user_id", T.StringType()))
+HOUR_PARTIALS_SCHEMA = _partials_schema(T.StructField("window_start", T.TimestampType()))
+
+
 def distinct_count_query(stream: DataFrame, group_col: str, group: F.Column, item_col: str,
                          state_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running distinct items per group, plus rows and latest publishing time.
@@ -85,11 +95,18 @@ def distinct_count_query(stream: DataFrame, group_col: str, group: F.Column, ite
                .unionByName(rows.select(group_col, F.lit(0).alias("items"), F.lit(1).alias("deliveries"),
                                         "published_at")))
 
+    schema = _partials_schema(T.StructField(group_col, rows.schema[group_col].dataType))
+
+    def add_up(partials: DataFrame) -> DataFrame:
+        return partials.groupBy(group_col).agg(
+            F.sum("items").alias("items"), F.sum("deliveries").alias("deliveries"),
+            F.max("last_published").alias("last_published"), F.max(BATCH_COL).alias(BATCH_COL))
+
     def fold(df: DataFrame, micro_batch: int) -> None:
-        write_batch(df.groupBy(group_col).agg(F.sum("items").alias("items"),
+        write_state(df.groupBy(group_col).agg(F.sum("items").alias("items"),
                                              F.sum("deliveries").alias("deliveries"),
                                              F.max("published_at").alias("last_published")),
-                    f"{state_dir}/partials", micro_batch)
+                    f"{state_dir}/partials", micro_batch, schema, add_up)
 
     return (counted.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
             .trigger(**trigger_kwargs(trigger, {"processingTime": "1 minute"})).start())
@@ -103,7 +120,7 @@ def user_message_counts_query(stream: DataFrame, state_dir: str, checkpoint: str
 
 
 def user_message_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    partials = spark.read.parquet(f"{state_dir}/partials")
+    partials = read_state(spark, f"{state_dir}/partials", USER_PARTIALS_SCHEMA)
     return partials.groupBy("user_id").agg(F.sum("items").cast("long").alias("messages"),
                                            F.max("last_published").alias("last_published"))
 
@@ -116,6 +133,6 @@ def hourly_volume_query(stream: DataFrame, state_dir: str, checkpoint: str,
 
 
 def hourly_volume(spark: SparkSession, state_dir: str) -> DataFrame:
-    partials = spark.read.parquet(f"{state_dir}/partials")
+    partials = read_state(spark, f"{state_dir}/partials", HOUR_PARTIALS_SCHEMA)
     return partials.groupBy("window_start").agg(F.sum("items").cast("long").alias("messages"),
                                                 F.sum("deliveries").cast("long").alias("deliveries"))
