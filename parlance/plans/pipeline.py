@@ -23,7 +23,9 @@ from parlance.operators import documents as docs_ops
 from parlance.operators.generate import spread_for_inference
 from parlance.operators import messages as msg
 from parlance.operators import prompts as pr
+from parlance.operators.index import keyed_documents
 from parlance.session import new_work_dir
+from parlance.sinks.delivery import OUTCOMES, PENDING, REJECTED, Retries, deliver_documents
 from parlance.sinks.search_index import read_bulk_folder, write_documents
 from parlance.sources.tables import read_table
 
@@ -145,3 +147,24 @@ def sink_bulk_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_documents(docs, {"transport": "folder", "path": folder, "index": INDEX_NAME},
                     id_col="doc_id")
     return read_bulk_folder(spark, folder)
+
+
+def index_with_retries(results: DataFrame, folder: str, index_options: dict[str, str], embed: Any = None,
+                       retries: Retries = Retries()) -> DataFrame:
+    """Embed and index user-keyed model results, each once, though the index refuses some items.
+
+    Returns what became of each document, as written to ``outcomes`` in ``folder``.  Beside it,
+    ``quarantine`` has the results with a NULL field and the documents that can't be indexed,
+    with the reason, and ``pending`` those to send again later with ``resend_documents``.
+    """
+    spark = results.sparkSession
+    good, bad = docs_ops.split_null_fields(results, ["result_id", "user_id", "output"])
+    docs = keyed_documents(spread_for_inference(good.dropDuplicates(["result_id"])), embed or DigestEmbeddingModel(1536), "result_id")
+    deliver_documents(docs, index_options, "doc_id", retries=retries).write.parquet(f"{folder}/outcomes")
+    outcomes = spark.read.schema(OUTCOMES).parquet(f"{folder}/outcomes")
+    unfit = bad.select(F.col("result_id").cast("string").alias("doc_id"), F.concat(F.col("null_field"), F.lit(" is null")).alias("reason"),
+                       F.to_json(F.struct(*results.columns)).alias("source")).distinct()
+    (outcomes.where(F.col("state") == REJECTED).select("doc_id", "reason", "source").unionByName(unfit)
+     .write.parquet(f"{folder}/quarantine"))
+    outcomes.where(F.col("state") == PENDING).select("doc_id", "source").write.parquet(f"{folder}/pending")
+    return outcomes

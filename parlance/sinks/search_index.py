@@ -49,17 +49,31 @@ class _Commit(WriterCommitMessage):
         self.requests = requests
 
 
-def _check(response: dict, sent: int, versioned: bool) -> None:
+def item_results(response: dict, sent: int) -> list[tuple[int, object]]:
+    """Status and error of each item of a bulk response, in the order sent."""
     items = response.get("items", [])
     if len(items) != sent:
         raise BulkItemError(f"bulk response has {len(items)} items for {sent} documents")
-    statuses = [next(iter(it.values())).get("status", 500) for it in items]
-    failed = [it for it, status in zip(items, statuses)
+    answers = [next(iter(item.values())) for item in items]
+    return [(answer.get("status", 500), answer.get("error")) for answer in answers]
+
+
+def bulk_entry(index: str, doc_id: object | None, version: int | None, source: str) -> bytes:
+    """One document of a bulk body: its action line and its JSON."""
+    meta = {"_index": index}
+    if doc_id is not None:
+        meta["_id"] = str(doc_id)
+    if version is not None:
+        meta |= {"version": version, "version_type": "external"}
+    return (json.dumps({"index": meta}, ensure_ascii=False) + "\n" + source + "\n").encode("utf-8")
+
+
+def _check(response: dict, sent: int, versioned: bool) -> None:
+    failed = [(status, error) for status, error in item_results(response, sent)
               if not (200 <= status < 300 or versioned and status == VERSION_CONFLICT)]
     if failed:
-        first = next(iter(failed[0].values()))
-        raise BulkItemError(f"{len(failed)} of {sent} bulk items failed, first: "
-                            f"status {first.get('status')} {first.get('error')}")
+        status, error = failed[0]
+        raise BulkItemError(f"{len(failed)} of {sent} bulk items failed, first: status {status} {error}")
 
 
 def send_partition(rows: Iterator, options: dict) -> tuple[int, int]:
@@ -83,18 +97,12 @@ def send_partition(rows: Iterator, options: dict) -> tuple[int, int]:
         body, size, docs = [], 0, 0
 
     for row in rows:
-        meta = {"_index": index}
-        if id_col:
-            doc_id = row[id_col]
-            if doc_id is None:
-                raise BulkItemError("document id is null")
-            meta["_id"] = str(doc_id)
-        if version_col:
-            meta |= {"version": row[version_col], "version_type": "external"}
+        if id_col and row[id_col] is None:
+            raise BulkItemError("document id is null")
         source = row[source_col]
         if source is None:
             raise BulkItemError("document source is null")
-        entry = (json.dumps({"index": meta}, ensure_ascii=False) + "\n" + source + "\n").encode("utf-8")
+        entry = bulk_entry(index, row[id_col] if id_col else None, row[version_col] if version_col else None, source)
         if docs and (docs >= max_docs or size + len(entry) > max_bytes):
             flush()
         body.append(entry)

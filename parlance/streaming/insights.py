@@ -7,7 +7,8 @@ bulk-indexed with ``doc_id`` = message id.  Receipt order travels along as the
 document's version, and the index keeps the greatest: a message's document comes
 from its latest delivery that could be indexed, however the stream is cut into
 batches.  Model output is consumed once, by the index write, and committed
-batches are never re-run after a restart.
+batches are never re-run after a restart.  Documents that the index goes on refusing
+are set aside in the ``refused`` table with the reason; they don't stop the stream.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from parlance.operators import prompts as pr
 from parlance.operators.documents import split_null_fields
 from parlance.operators.generate import spread_for_inference
 from parlance.operators.index import keyed_documents
-from parlance.sinks.search_index import stream_documents, write_documents
+from parlance.sinks.delivery import INDEXED, deliver_documents
 from parlance.streaming.prompts import _mark
 from parlance.streaming.sources import trigger_kwargs
 from parlance.streaming.state import write_batch
@@ -63,7 +64,8 @@ def insights_batch(batch: DataFrame, micro_batch: int, poll_log_path: str, state
                                  iso_millis(F.current_timestamp()).alias("conversation_at"),
                                  "conversation",
                                  embed_column(F.col("conversation"), embed).alias("conversation_vector"))
-        write_documents(docs, index_options, id_col="doc_id", version_col="version")
+        sent = deliver_documents(docs, index_options, "doc_id", "version")
+        write_batch(sent.where(F.col("state") != INDEXED), f"{state_dir}/refused", micro_batch)
     finally:
         checked.unpersist()
 
@@ -86,13 +88,20 @@ def index_results_queries(results: DataFrame, quarantine_path: str, checkpoint:
                           trigger: dict | None = None) -> list[StreamingQuery]:
     """Embed and index user-keyed model results as they arrive.
 
-    Two queries over the same stream: one writes documents to the index, the other
-    sets aside results without an id, a user or an output.  ``result_id`` is the
+    Two queries over the same stream: one writes documents to the index, and those it
+    refuses to ``<quarantine_path>_refused``; the other sets aside results without an
+    id, a user or an output.  ``result_id`` is the
     document id, so repeated rows and replayed batches overwrite.
     """
     good, bad = split_null_fields(results, ["result_id", "user_id", "output"])
     docs = keyed_documents(spread_for_inference(good), embed or DigestEmbeddingModel(1536), "result_id")
     trigger = trigger_kwargs(trigger, EVERY_MINUTE)
-    return [stream_documents(docs, index_options, f"{checkpoint}/index", trigger, id_col="doc_id"),
+
+    def deliver(batch: DataFrame, micro_batch: int) -> None:
+        refused = deliver_documents(batch, index_options, "doc_id").where(F.col("state") != INDEXED)
+        write_batch(refused, f"{quarantine_path}_refused", micro_batch)
+
+    return [docs.writeStream.foreachBatch(deliver).option("checkpointLocation", f"{checkpoint}/index")
+            .trigger(**trigger).start(),
             bad.writeStream.format("parquet").option("path", quarantine_path)
             .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger).start()]
