@@ -120,8 +120,9 @@ def secret_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 def train_secret_filter(findings: DataFrame, trees: int = 40, depth: int = 7, seed: int = 3) -> PipelineModel:
     """Train the forest on labelled findings: ``value``, ``before``, ``after``, ``path``, ``is_secret``."""
     names = list(_features())
-    rows = findings.select(F.col("is_secret").cast("int").alias("label"),
-                           *(f.cast("double").alias(n) for n, f in _features().items()))
+    # Written, because training goes over the rows several times.
+    rows = written(findings.select(F.col("is_secret").cast("int").alias("label"),
+                                   *(f.cast("double").alias(n) for n, f in _features().items())), "finding_features")
     return Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)]).fit(rows)
@@ -134,7 +135,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Without a ``model`` trained on reviewed findings, one is trained on
     :func:`example_findings`.
     """
-    model = model or train_secret_filter(example_findings(docs.sparkSession))
+    model = model or train_secret_filter(written(example_findings(docs.sparkSession), "findings"))
     candidates = secret_candidates(docs, id_col, text_col, path_col)
     judged = model.transform(candidates.withColumns({n: f.cast("double") for n, f in _features().items()}))
     return (judged.withColumn("probability", vector_to_array("probability")[1])
