@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from parlance.inference.models import ChatModel, EmbeddingModel
 
 
-def _build(provider: Any) -> Any:
+def build_provider(provider: Any) -> Any:
     if isinstance(provider, (ChatModel, EmbeddingModel)):
         return provider
     return provider()
@@ -83,7 +83,7 @@ def chat_column(requests: Column, provider: Any, *, retries: int = 3,
     """
 
     def generate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _build(provider)
+        model = build_provider(provider)
         calls: list[int] = []  # the length of each request sent
 
         def ask(text: str) -> str:
@@ -124,7 +124,7 @@ def embed_column(texts: Column, provider: Any, *, retries: int = 3,
     """
 
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _build(provider)
+        model = build_provider(provider)
 
         def call(chunk: list) -> list:
             vectors = with_retries(lambda: model.embed(chunk), retries, backoff_seconds)

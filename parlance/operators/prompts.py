@@ -181,6 +181,23 @@ def join_prompt_by_key(df: DataFrame, catalog: DataFrame, key_col: str = "prompt
             .drop("_found"))
 
 
+def prompt_of_results(results: DataFrame, calls: DataFrame, prompt_files: DataFrame) -> DataFrame:
+    """Add ``prompt_key``, ``version`` and ``prompt`` of the file that each result was made with.
+
+    A result's last call (by attempt, time and id) names the file and the poll it was read in.
+    All three are NULL without such a call or path; ``version`` and ``prompt`` also if that poll
+    had no such file.  One row per ``result_id``.
+    """
+    last = (calls.groupBy("result_id")
+            .agg(F.max_by(F.struct("prompt_path", "poll_id"), F.struct("attempt", "called_at", "call_id")).alias("_call"))
+            .select("result_id", F.col("_call.prompt_path").alias("path"), "_call.poll_id"))
+    versions = prompt_versions(prompt_files).select("path", "modified_at", F.col("prompt").alias("content"), "version")
+    files = (distinct_listing(prompt_files).join(versions, ["path", "modified_at", "content"])
+             .select("path", "poll_id", "version", F.col("content").alias("prompt")))
+    traced = lookup_join(last, files, ["path", "poll_id"]).select("result_id", base_name("path").alias("prompt_key"), "version", "prompt")
+    return results.dropDuplicates(["result_id"]).join(traced, "result_id", "left")
+
+
 def missing_prompt_fallback(df: DataFrame, output_col: str = "output",
                             prompt_col: str = "prompt") -> DataFrame:
     """Mark rows without a prompt and give them the not-found text (no model call).

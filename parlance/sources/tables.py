@@ -52,12 +52,26 @@ MODEL_OUTPUTS_SCHEMA = T.StructType([
     T.StructField("produced_at", T.TimestampType()),
 ])
 
+MODEL_CALLS_SCHEMA = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("result_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("called_at", T.TimestampType()),
+    T.StructField("prompt_path", T.StringType()),
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("input_tokens", T.IntegerType()),
+    T.StructField("output_tokens", T.IntegerType()),
+    T.StructField("latency_ms", T.IntegerType()),
+])
+
 SCHEMAS = {
     "conversation_messages": CONVERSATION_MESSAGES_SCHEMA,
     "prompt_files": PROMPT_FILES_SCHEMA,
     "routed_requests": ROUTED_REQUESTS_SCHEMA,
     "bulk_responses": BULK_RESPONSES_SCHEMA,
     "model_outputs": MODEL_OUTPUTS_SCHEMA,
+    "model_calls": MODEL_CALLS_SCHEMA,
 }
 
 

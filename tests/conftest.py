@@ -14,7 +14,7 @@ from parlance.session import build_session
 
 TABLES = ["conversation_messages", "prompt_files", "routed_requests", "review_lines",
           "review_labels", "model_outputs", "index_documents", "bulk_responses",
-          "search_requests", "conversations", "documents"]
+          "search_requests", "conversations", "documents", "model_calls"]
 
 
 def data_root() -> str:
