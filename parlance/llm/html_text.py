@@ -12,6 +12,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,8 +53,8 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/
                     r"""((?:[^>=]++|=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))?)*+)(?:>|\Z)""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s"'][^\s]*)))?""")
 _MAY_HIDE = re.compile("hidden|style", re.I)
-_UNSEEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
-_NUMBER = re.compile(r"\s*(\d{1,4})\b")
+_STYLE = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)", re.I)
+_NUMBER = re.compile(r"\s*([+-]?\d+)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -65,11 +66,25 @@ def _attributes(markup: str) -> dict[str, str]:
     return found
 
 
-def _hides(markup: str) -> bool:
-    if not _MAY_HIDE.search(markup):
-        return False
+def _visibility(name: str, markup: str) -> tuple[bool, bool | None]:
+    """Whether an element is left out with all it holds, and whether its text is invisible (None: as around it).
+
+    What is inside an invisible element can be made visible again.
+    """
+    unseen = name in UNSEEN
+    if name != "dialog" and not _MAY_HIDE.search(markup):
+        return unseen, None
     attributes = _attributes(markup)
-    return "hidden" in attributes or bool(_UNSEEN_STYLE.search(attributes.get("style", "")))
+    style = {key.lower(): value.lower() for key, value in _STYLE.findall(attributes.get("style", ""))}
+    left_out = "hidden" in attributes or name == "dialog" and "open" not in attributes
+    invisible = {"hidden": True, "collapse": True, "visible": False}.get(style.get("visibility", ""))
+    return unseen or (style["display"] == "none" if "display" in style else left_out), invisible
+
+
+def _number(value: str) -> int | None:
+    """The whole number at the start of an attribute's value, held to 32 bits."""
+    found = _NUMBER.match(value)
+    return max(-2**31, min(int(found[1][:20]), 2**31 - 1)) if found else None
 
 
 class _Flow:
@@ -129,23 +144,33 @@ class _Flow:
         self.lines.append(line.rstrip(" "))
 
 
+class _Table:
+    """Rows of cells (lines, columns and rows spanned), each row with the number of its row group."""
+
+    def __init__(self) -> None:
+        self.rows: list[tuple[int, list[tuple[list[str], int, int]]]] = []
+        self.group = 0
+
+
 class _Page:
     """The open elements and the flow that text goes to."""
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool, _Flow | None]] = []  # name, hidden, the flow around it if it has its own
+        # Name, hidden, whether text around it is invisible, the flow around it if it has its own.
+        self.open: list[tuple[str, bool, bool, _Flow | None]] = []
         self.count: Counter[str] = Counter()
         self.flow = _Flow()
         self.hidden = 0
+        self.invisible = False
         self.lists: list[int | None] = []  # the next number, None for bullets
-        self.tables: list[list[list[tuple[list[str], int]]]] = []
+        self.tables: list[_Table] = []
         self.marks: list[str] = []
-        self.spans: list[int] = []
+        self.spans: list[tuple[int, int]] = []  # columns and rows
 
     def text(self, text: str) -> None:
         if self.hidden and self.open[-1][0] == "head" and text.strip(" \t\n\r\f"):
             self._close()
-        if not self.hidden and text:
+        if not self.hidden and not self.invisible and text:
             text = html.unescape(text) if "&" in text else text
             self.flow.verbatim(text) if self.count["pre"] or self.count["textarea"] else self.flow.text(text)
 
@@ -164,31 +189,35 @@ class _Page:
             elif not self.hidden and name == "hr":
                 self.flow.block(True)
             return
-        hidden = name in UNSEEN or bool(attributes and _hides(attributes))
+        hidden, invisible = _visibility(name, attributes)
         self.hidden += hidden
+        around_invisible, self.invisible = self.invisible, self.invisible if invisible is None else invisible
         self.count[name] += 1
         around = None
         if not self.hidden:
             if name in BLOCKS:
                 # A list inside a list item does not stand apart from it.
                 self.flow.block(name in APART and not (name in ("ul", "ol") and self.lists))
-            numbers = {k: int(n[1]) for k, v in _attributes(attributes).items() if (n := _NUMBER.match(v))} \
+            numbers = {k: n for k, v in _attributes(attributes).items() if (n := _number(v)) is not None} \
                 if attributes and name in ("ol", "li", "td", "th") else {}
             if name in ("ul", "menu"):
                 self.lists.append(None)
             elif name == "ol":
                 self.lists.append(numbers.get("start", 1))
             elif name == "table":
-                self.tables.append([])
+                self.tables.append(_Table())
+            elif name in ("thead", "tbody", "tfoot") and self.tables:
+                self.tables[-1].group += 1
             elif name == "tr" and self.tables:
-                self.tables[-1].append([])
+                self.tables[-1].rows.append((self.tables[-1].group, []))
             elif name == "li" or name == "blockquote" or name == "dd" or name in ("td", "th") and self.tables:
                 around, self.flow = self.flow, _Flow()
                 if name == "li":
                     self.marks.append(self._mark(numbers.get("value")))
                 elif name in ("td", "th"):
-                    self.spans.append(max(1, min(numbers.get("colspan", 1), 1000)))
-        self.open.append((name, hidden, around))
+                    rows = numbers.get("rowspan", 1)  # 0: down to the end of the row group
+                    self.spans.append((max(1, min(numbers.get("colspan", 1), 1000)), rows if rows > 0 else 1 if rows else 2**31))
+        self.open.append((name, hidden, around_invisible, around))
         # Only drawings and formulas have elements that end in their own start tag.
         if attributes.endswith("/") and (self.count["svg"] or self.count["math"]):
             self._close()
@@ -208,7 +237,7 @@ class _Page:
         return "\n".join(lines)
 
     def _row_is_open(self) -> bool:
-        return next((n for n, _, _ in reversed(self.open) if n in ("tr", "table")), "") == "tr"
+        return next((n for n, *_ in reversed(self.open) if n in ("tr", "table")), "") == "tr"
 
     def _mark(self, value: int | None) -> str:
         if not self.lists or self.lists[-1] is None:
@@ -231,18 +260,19 @@ class _Page:
                 return
 
     def _close(self) -> None:
-        name, hidden, around = self.open.pop()
+        name, hidden, around_invisible, around = self.open.pop()
         self.count[name] -= 1
         if not self.hidden:
             if around is not None:
                 lines, self.flow = self.flow.finish(), around
                 if name in ("td", "th"):
-                    self.tables[-1] = self.tables[-1] or [[]]
-                    self.tables[-1][-1].append((lines, self.spans.pop()))
+                    self.tables[-1].rows[-1][1].append((lines, *self.spans.pop()))
                 else:
                     mark = self.marks.pop() if name == "li" else "  "
+                    marked = name == "li" and not self.invisible
+                    mark = mark if marked else " " * len(mark)
                     self.flow.put([(mark if i == 0 else " " * len(mark)) + line if line else ""
-                                   for i, line in enumerate(lines or [""])] if lines or name == "li" else [])
+                                   for i, line in enumerate(lines or [""])] if lines or marked else [])
             elif name in ("ul", "ol", "menu"):
                 self.lists.pop()
             elif name == "table":
@@ -250,27 +280,42 @@ class _Page:
             if name in BLOCKS and around is None:
                 self.flow.block(name in APART and not (name in ("ul", "ol") and self.lists))
         self.hidden -= hidden
+        self.invisible = around_invisible
+
 
+def _grid(table: _Table) -> list[str]:
+    """A table's rows with each column as wide as its widest cell that spans no other.
 
-def _grid(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """A table's rows with each column as wide as its widest cell that spans no other."""
+    A cell takes the first columns that no cell from a row above reaches down to.
+    """
     widths: list[int] = []
-    for row in rows:
-        column = 0
-        for lines, span in row:
-            widths += [0] * (column + span - len(widths))
-            if span == 1:
+    free_from: list[int] = []  # per column, the row from which it is free
+    placed: list[list[tuple[int, list[str]]]] = []
+    last_group = None
+    for nth, (group, cells) in enumerate(table.rows):
+        if group != last_group:
+            free_from, last_group = [], group
+        column, row = 0, []
+        for lines, columns, rows in cells:
+            while column < len(free_from) and free_from[column] > nth:
+                column += 1
+            end = column + columns
+            widths += [0] * (end - len(widths))
+            free_from += [0] * (end - len(free_from))
+            free_from[column:end] = [nth + rows] * columns
+            if columns == 1:
                 widths[column] = max([widths[column], *map(len, lines)])
-            column += span
+            row.append((column, lines))
+            column = end
+        placed.append(row)
+    starts = [0, *accumulate(width + 2 for width in widths)]
     out = []
-    for row in rows:
-        for i in range(max([len(lines) for lines, _ in row], default=0)):
-            column, parts = 0, []
-            for lines, span in row:
-                width = sum(widths[column:column + span]) + 2 * (span - 1)
-                parts.append((lines[i] if i < len(lines) else "").ljust(width))
-                column += span
-            out.append("  ".join(parts).rstrip(" "))
+    for row in placed:
+        for i in range(max([len(lines) for _, lines in row], default=0)):
+            line = ""
+            for column, lines in row:
+                line = (line + "  " if line else line).ljust(starts[column]) + (lines[i] if i < len(lines) else "")
+            out.append(line.rstrip(" "))
     return out
 
 

@@ -250,6 +250,14 @@ def test_archives_round_trip(spark):
     ("<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>", "x=1"),
     ("<p>a <svg><title>no</title><defs/><style/><defs><text>no</text></defs><path d='M0'/><text>Jan</text><text>Feb</text></svg>", "a\nJan\nFeb"),
     ("Size <select><option hidden>no<option>S<option>M</select>", "Size\nS\nM"),
+    ("<ol start=12345><li>a<li value='-2'>b<li>c</ol>", "12345. a\n-2. b\n-1. c"), (f"<ol start={'9' * 5000}><li>a</ol>", "2147483647. a"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td>x<td rowspan=3>yy<td>z<tr><td>1<td>2<tbody><tr><td>3<td>4<td>5</table>", "x  yy  z\n1      2\n3  4   5"),
+    ("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d<tbody><tr><td>e<td colspan=2>f</table>", "a  b\n   c\n   d\ne  f"),
+    ("<table><tr><td>a<tbody><tr><td>b</table>", "a\nb"),
+    ("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>!", "yes\n!"),
+    ("<ul><li>a<li style='visibility:hidden'>no<li>b</ul>", "* a\n* b"), ("<i style='visibility:hidden'>no<i>no</i></i>yes", "yes"),
+    ("a<dialog>no</dialog><dialog open>b</dialog>", "a\nb"), ("<p hidden style='display:block'>a<p style='display:none'>no", "a"),
     ("Note: <textarea>\na &lt; <b>\n  c</textarea> end", "Note: a < <b>\n  c end"),
 ])
 def test_visible_text(markup, text):
@@ -259,6 +267,7 @@ def test_visible_text(markup, text):
 def test_extract_text_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "<p>a", "t"), (None, None, "t")], "page_id long, html string, text string")
     assert sorted(map(str, html_text.extract_text(pages).collect())) == ["Row(page_id=1, text='a')", "Row(page_id=None, text='')"]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
 
 
 def test_piece_encoding_equals_the_library_and_decodes(docs, empty):
