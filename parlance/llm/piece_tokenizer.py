@@ -2,8 +2,8 @@
 
 The model file is read here, field by field, and its normaliser, space marker,
 vocabulary with scores or merges, and byte fallback are rebuilt as a tokenizer
-of that library.  All that it encodes is also encoded by the SentencePiece
-library, and where the two differ the latter's ids are used.
+of that library, which encodes the texts.  The SentencePiece library encodes them
+too, only to verify the ids: words on which the two differ are counted.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from parlance.llm.batches import WordEncoder, id_lists, in_turn, text_slices, use_few_threads
 
@@ -77,26 +77,28 @@ class PieceModel:
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
         if self.splits_at_spaces():
             tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}*[^{MARKER}]+|{MARKER}+"), "isolated")
+        # Symbols that the model's author defined are never split nor joined with other text.
+        tokenizer.add_tokens([AddedToken(text, normalized=True) for text, _, kind in self.pieces if kind == USER_DEFINED])
         return tokenizer
 
     def _merges(self, ids: dict[str, int]) -> list[tuple[str, str]]:
         """The pairs that join into a piece, best piece first."""
-        usable = {text for text, _, kind in self.pieces if kind in (NORMAL, USER_DEFINED)}
+        usable = {text for text, _, kind in self.pieces if kind == NORMAL}
         ranked = sorted((-score, ids[text], text) for text, score, kind in self.pieces if kind == NORMAL)
         return [(text[:i], text[i:]) for _, _, text in ranked for i in range(1, len(text))
                 if text[:i] in usable and text[i:] in usable]
 
 
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``token_ids``, ``n_tokens``, ``n_corrected``.
+    """One row per document: ``doc_id``, ``token_ids``, ``n_tokens``, ``n_differing``.
 
-    Whole texts are encoded; an empty or null text has no ids.  ``n_corrected``
-    counts the words whose ids came from the SentencePiece library because the
-    rebuilt tokenizer gave others.  Other columns are ignored.
+    Whole texts are encoded; an empty or null text has no ids.  ``n_differing``
+    counts the words to which the SentencePiece library gives other ids, or is 1 if
+    it does so to a text that can't be cut into words.  Other columns are ignored.
     """
     return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
             .mapInArrow(partial(_encode, model_file),
-                        "doc_id long, token_ids array<int>, n_tokens long, n_corrected long"))
+                        "doc_id long, token_ids array<int>, n_tokens long, n_differing long"))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -139,12 +141,12 @@ class _PieceEncoder:
         self.tokenizer = self.model.tokenizer()
         self.by_part = WordEncoder(lambda parts: id_lists(self._encode_parts(parts)))
         self.by_text = WordEncoder(lambda texts: id_lists(self._encode_alone(texts)), remember=0)
-        self.corrected: list[str] = []
+        self.differing: list[str] = []
         self.reference = SentencePieceProcessor(model_proto=data)
         self.opens_part = np.array([text.startswith(MARKER) for text, _, _ in self.model.pieces])
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-        """The ids of texts without nulls, and how many parts of each were corrected."""
+        """The ids of texts without nulls, and on how many parts of each the library differs."""
         if self.model.dummy_prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(" ", texts, ""))
         cut = "\x01"
@@ -154,7 +156,7 @@ class _PieceEncoder:
         else:
             parts = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
             ids = self.by_text(parts)
-        hits = pc.is_in(parts.flatten(), pa.array(self.corrected, pa.string())).to_numpy(zero_copy_only=False)
+        hits = pc.is_in(parts.flatten(), pa.array(self.differing, pa.string())).to_numpy(zero_copy_only=False)
         return ids, np.diff(np.concatenate([[0], np.cumsum(hits)])[parts.offsets.to_numpy()])
 
     def _both(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
@@ -171,12 +173,12 @@ class _PieceEncoder:
         return zip(ours, [b if text else a for text, a, b in zip(bare, ours, theirs)])
 
     def _encode_alone(self, texts: list[str]) -> list[list[int]]:
-        known = []
+        ids = []
         for text, (ours, theirs) in zip(texts, self._both(texts)):
-            known.append(theirs)
+            ids.append(ours)
             if ours != theirs:
-                self.corrected.append(text)
-        return known
+                self.differing.append(text)
+        return ids
 
     def _encode_parts(self, parts: list[str]) -> list[list[int]]:
         """Encode many parts per call; a part with one leading space starts where a piece has the marker."""
@@ -184,10 +186,10 @@ class _PieceEncoder:
         ids: dict[int, list[int]] = {}
         chunks = [plain[i:i + self.PER_CALL] for i in range(0, len(plain), self.PER_CALL)]
         for chunk, (ours, theirs) in zip(chunks, self._both(["".join(parts[i] for i in c) for c in chunks])):
-            known = self._cut(theirs)
-            ids.update(zip(chunk, known))
+            own = self._cut(ours)
+            ids.update(zip(chunk, own))
             if ours != theirs:
-                self.corrected += [parts[i] for i, a, b in zip(chunk, self._cut(ours), known) if a != b]
+                self.differing += [parts[i] for i, a, b in zip(chunk, own, self._cut(theirs)) if a != b]
         rest = [i for i in range(len(parts)) if i not in ids]
         # A part without a leading space can't be put to the library alone; only an empty one occurs.
         ids.update(zip(rest, self._encode_alone([parts[i] for i in rest])))
@@ -231,10 +233,10 @@ def _load(model_file: str) -> _PieceEncoder:
 def _encode(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     encoder = _load(model_file)
     for batch in text_slices(batches, "text", 1_000_000):
-        ids, corrected = encoder.encode(pc.fill_null(batch.column("text"), ""))
+        ids, differing = encoder.encode(pc.fill_null(batch.column("text"), ""))
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "token_ids": ids,
                                "n_tokens": pc.cast(ids.value_lengths(), pa.int64()),
-                               "n_corrected": corrected.astype(np.int64)})
+                               "n_differing": differing.astype(np.int64)})
 
 
 def _decode(model_file: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -80,7 +80,7 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = tokenizer_path(PIECE_MODEL)
     encoded = piece_tokenizer.encode_pieces(read_table(spark, tables_dir, "documents"), model)
     return (piece_tokenizer.decode_pieces(encoded, model)
-            .select("doc_id", "n_tokens", "n_corrected", F.length("text").cast("long").alias("decoded_chars"),
+            .select("doc_id", "n_tokens", "n_differing", F.length("text").cast("long").alias("decoded_chars"),
                     F.md5("text").alias("decoded_md5"), "token_ids"))
 
 

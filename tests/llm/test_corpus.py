@@ -7,9 +7,11 @@ import itertools
 import os
 import random
 import re
+import struct
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -279,10 +281,43 @@ def test_piece_encoding_equals_the_library_and_decodes(docs, empty):
     rows = piece_tokenizer.decode_pieces(encoded, path).collect()
     assert {r.doc_id: r.token_ids for r in rows} == {i: library.encode(t or "") for i, t in texts.items()}
     assert {r.doc_id: r.text for r in rows} == {i: t or "" for i, t in texts.items()}
-    assert not any(r.n_corrected for r in rows)
+    assert not any(r.n_differing for r in rows)
     assert piece_tokenizer.encode_pieces(empty, path).count() == 0
 
 
+def piece_model(kind: int, byte_fallback: bool, drop_spaces: bool) -> bytes:
+    """A small model file written by hand: its pieces with scores and types, and how text is prepared."""
+    def field(number, value):
+        if isinstance(value, int):
+            return bytes([*([number << 3 & 127 | 128, number >> 4] if number > 15 else [number << 3]), value])
+        if isinstance(value, float):
+            return bytes([number << 3 | 5]) + struct.pack("<f", value)
+        assert len(value) < 128
+        return bytes([number << 3 | 2, len(value)]) + value
+
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), ("<sep>", 0.0, 4), ("[x]", 0.0, 4)]
+    pieces += [(f"<0x{i:02X}>", 0.0, 6) for i in range(256)] if byte_fallback else []
+    words = ["ab", "▁a", "▁ab", "abc", "▁b", "bc", "▁bca", "ca", "é", "▁", "a", "b", "c"]
+    pieces += [(w, -1.0 - i * (1.0 if kind == 2 else 0.37), 1) for i, w in enumerate(words)]
+    listed = b"".join(field(1, field(1, w.encode()) + field(2, score) + field(3, t)) for w, score, t in pieces)
+    return listed + field(2, field(3, kind) + field(35, int(byte_fallback))) + field(3, field(3, 1) + field(4, int(drop_spaces)) + field(5, 1))
+
+
+@pytest.mark.parametrize("kind", [1, 2])
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("drop_spaces", [False, True])
+def test_rebuilt_tokenizers_give_the_ids_of_the_library(kind, byte_fallback, drop_spaces):
+    """Unigram and BPE models, with symbols that their author defined and characters without a piece."""
+    data = piece_model(kind, byte_fallback, drop_spaces)
+    library, encoder = piece_tokenizer.SentencePieceProcessor(model_proto=data), piece_tokenizer._PieceEncoder(data)
+    rng = random.Random(2)
+    texts = ["".join(rng.choice(["a", "b", "c", " ", "é", "z", "<sep>", "[x]", "🦙"]) for _ in range(rng.randint(0, 14))) for _ in range(1500)]
+    ids, differing = encoder.encode(pa.array(texts))
+    wrong = [(t, a, b) for t, a, b in zip(texts, ids.to_pylist(), map(library.encode, texts)) if a != b]
+    assert not wrong, (len(wrong), wrong[:3])
+    assert not differing.any()
+
+
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_token_files_round_trip(spark, docs, encoding):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
