@@ -34,6 +34,8 @@ LABELLERS: dict[str, tuple[float, float]] = {
     "unlike_word_before": (0.90, 0.60),
 }
 DIMENSIONS = 4096
+# Punctuation of scripts that put no space around it.
+WIDE_MARKS = "。，、；：？！「」『』《》（）"
 
 
 @dataclass(frozen=True)
@@ -63,9 +65,7 @@ def classify_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .mapInArrow(_describe, schema), "quality_features")
     model = fit_label_model(described.where("n_words > 0"), names)
     weak = described.withColumn("weak_quality", model.probability())
-    sample = (weak.where("n_words > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.rows)
-              .select("features", "shares", "weak_quality").toArrow())
-    weights = _train(sample, training)
+    weights = _train(_sample(weak.where("n_words > 0"), training.rows), training)
     return (weak.select("doc_id", "n_words", "weak_quality", "features", "shares")
             .mapInArrow(partial(_score, weights),
                         "doc_id long, n_words long, weak_quality double, quality double")
@@ -73,6 +73,15 @@ def classify_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     ((F.col("n_words") > 0) & (F.col("quality") >= training.keep_from)).alias("accepted")))
 
 
+def _sample(weak: DataFrame, rows: int) -> pa.Table:
+    """``rows`` documents in the order of a hash; one task only ever sorts slightly more, however many there are."""
+    drawn = weak.select("features", "shares", "weak_quality", F.xxhash64("doc_id", "features", "shares").alias("order"))
+    share = (1.1 * rows + 1000) / max(1, weak.count())
+    if share < 1:
+        drawn = drawn.where(F.col("order") < int((2 * share - 1) * 2**63))
+    return drawn.orderBy("order").limit(rows).select("features", "shares", "weak_quality").toArrow()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Votes and hashed features of each document."""
     for batch in text_slices(batches, "text"):
@@ -86,7 +95,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, back, times = np.unique(doc * len(distinct) + word, return_inverse=True, return_counts=True)
         times = times[back]
         traits = {
-            "plain_words": pc.match_substring_regex(distinct, r"^[\"'(]?\p{L}[\p{Ll}\p{M}'-]*[.,;:?)\"']*$"),
+            "plain_words": pc.match_substring_regex(
+                distinct,
+                r"^[\"'(“‘«¿]?[\p{L}" + WIDE_MARKS + r"][\p{Ll}\p{Lm}\p{Lo}\p{M}'’" + WIDE_MARKS + r"-]*[.,;:?)\"'”’»।؟،؛]*$"),
             "free_of_symbols": pc.invert(pc.match_substring_regex(distinct, r"[#*$%&|<>!]")),
             "not_capitals": pc.invert(pc.match_substring_regex(distinct, r"^\P{L}*\p{Lu}{2}[^\p{Ll}]*$")),
             "with_letters": pc.match_substring_regex(distinct, r"\p{L}"),
@@ -112,9 +123,9 @@ def _features(doc: np.ndarray, word: np.ndarray, distinct: pa.Array, times: np.n
     of shapes that follow one another, and how large a part of the text a word makes up.
     """
     shapes = distinct
-    for pattern, mark in ((r"[\p{Ll}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9")):
+    for pattern, mark in ((r"[\p{Ll}\p{Lm}\p{Lo}\p{M}]+", "a"), (r"\p{Lu}+", "A"), (r"\p{N}+", "9")):
         shapes = pc.replace_substring_regex(shapes, pattern, mark)
-    coded = pc.utf8_slice_codeunits(shapes, 0, 8).dictionary_encode()
+    coded = shapes.dictionary_encode()
     hashes = np.array([zlib.crc32(s.encode()) for s in coded.dictionary.to_pylist()], np.int64)
     shape = hashes[coded.indices.to_numpy()][word] if len(word) else np.zeros(0, np.int64)
     pairs = np.where(np.diff(doc, prepend=-1) == 0, np.roll(shape, 1) * 31 + shape, shape)

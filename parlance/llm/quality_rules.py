@@ -51,7 +51,7 @@ def quality_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return (_with_repeated_words(split.withColumn("windows", hashes))
             .select("doc_id", n_words.cast("long").alias("n_words"),
                     F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-                    F.length(F.regexp_replace("text", r"\P{L}++", "")).cast("long").alias("n_letters"),
+                    F.length(F.regexp_replace("text", r"[^\p{L}\p{M}]++", "")).cast("long").alias("n_letters"),
                     F.size(F.filter("words", lambda w: w.rlike(f"[{SYMBOLS}]"))).cast("long").alias("n_symbol_words"),
                     _only(f"[^{SYMBOLS}]++").alias("n_symbols"),
                     (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),

@@ -119,6 +119,30 @@ def test_quality_classifier_on_odd_rows(docs, empty):
     assert quality_classifier.classify_quality(empty).count() == 0
 
 
+SCRIPTS = {  # words to make up clean texts from
+    "hi": "यह किताब पुरानी दुकान में मिली थी और उसकी कहानी बहुत अच्छी लगी हमारे गाँव के लोग इसे पढ़ते हैं".split(),
+    "ar": "هذا الكتاب قديم وجدته في متجر صغير وكانت قصته جميلة جدا يقرأها الناس في قريتنا كل مساء".split(),
+    "ru": "Эта старая книга нашлась в маленькой лавке и её история очень понравилась людям из нашей деревни".split(),
+}
+
+
+def test_scripts_without_case_are_judged_like_others(spark, docs):
+    rng = random.Random(6)
+    clean = {1000 + i: " ".join(rng.choice(words) + (" ।" if i % 3 == 0 and k % 12 == 11 else "") for k in range(90))
+             for i, words in enumerate(list(SCRIPTS.values()) * 8)}
+    both = docs.select("doc_id", "text").union(spark.createDataFrame(list(clean.items()), "doc_id long, text string"))
+    accepted = {r.doc_id: r.accepted for r in quality_classifier.classify_quality(both).collect()}
+    kept = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(both).collect()}
+    assert all(accepted[i] and kept[i] for i in clean) and not any(accepted[i] or kept[i] for i in range(50, 56))
+
+
+def test_training_sample_is_bounded_and_repeatable(spark):
+    weak = spark.range(50_000).selectExpr("id doc_id", "array(1) features", "array(float(id)) shares", "0.5D weak_quality")
+    first, again = (quality_classifier._sample(weak.repartition(n), 3000) for n in (3, 8))
+    assert first.num_rows == 3000 and first.equals(again)
+    assert quality_classifier._sample(weak.limit(10), 3000).num_rows == 10
+
+
 def test_mixture_meets_its_targets(docs, empty):
     mixture = mixing.Mixture(shards=5, block_docs=4)
     rows = mixing.mix_sources(docs, mixture).collect()
