@@ -1,13 +1,16 @@
 """Near-duplicate documents by 64-bit SimHash fingerprints.
 
 Two documents link when their fingerprints differ in few bits.  Links are found
-by anchor points.  A fingerprint is cut into three blocks, so two that differ in
+by anchor points.  A fingerprint is cut into blocks, say three, so two that differ in
 ``max_bits`` bits differ in at most a third of these in some block.  The anchors
 of a block are the words of a covering code: a Hamming code on its first bits and
 every value of the rest, so each block value lies within one bit of an anchor.
 Each fingerprint has a home, its nearest anchor, and is copied to all anchors
 within the covering radius plus the block's share of the threshold.  Any partner
 is then among the copies at its home, and only those are compared, over all 64 bits.
+
+Wider blocks have more anchors, so fewer fingerprints meet at each, but need more
+copies.  Above ``MANY`` distinct fingerprints the comparisons saved weigh more.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from parlance.llm.storage import written
 
 SEED = 42
 BLOCKS = (21, 21, 22)
+WIDE_BLOCKS = (32, 32)
+MANY = 100_000_000
 RADIUS = 1
 
 
@@ -55,7 +60,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     prints = written(simhash_fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(nodes.select("fingerprint"), max_bits))
+    n_nodes = prints.agg(F.approx_count_distinct("fingerprint")).first()[0]
+    links = fingerprint_links(nodes.select("fingerprint"), max_bits, WIDE_BLOCKS if n_nodes > MANY else BLOCKS)
+    groups = connected_components(links)
     linked = nodes.join(groups, nodes.fingerprint == groups.node)
     first = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = groups.join(first, "component").select(F.col("node").alias("fingerprint"), "component_id")
@@ -64,15 +71,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+def fingerprint_links(prints: DataFrame, max_bits: int = 4, blocks: tuple[int, ...] = BLOCKS) -> DataFrame:
     """Pairs of distinct fingerprints that differ in at most ``max_bits`` bits.
 
     ``prints`` has one column, ``fingerprint``, without repeats.  A pair may come
-    more than once.
+    more than once.  ``blocks`` are bit widths, 64 in all; every choice finds all pairs.
     """
-    reach = RADIUS + max_bits // len(BLOCKS)
-    homes = prints.mapInArrow(partial(_anchors, None), "anchor long, near long")
-    copies = prints.mapInArrow(partial(_anchors, reach), "anchor long, far long")
+    reach = RADIUS + max_bits // len(blocks)
+    homes = prints.mapInArrow(partial(_anchors, blocks, None), "anchor long, near long")
+    copies = prints.mapInArrow(partial(_anchors, blocks, reach), "anchor long, far long")
     close = (homes.anchor == copies.anchor) & (homes.near < copies.far) & (
         F.bit_count(homes.near.bitwiseXOR(copies.far)) <= max_bits)
     return homes.join(copies, close).select("near", "far")
@@ -131,13 +138,13 @@ def _patterns(width: int, reach: int) -> list[np.ndarray]:
     return [np.array(x, np.int64) for x in found]
 
 
-def _anchors(reach: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchors(blocks: tuple[int, ...], reach: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Copies of fingerprints by anchor: the home of each block, or all within ``reach``."""
     name = "near" if reach is None else "far"
     for batch in batches:
         prints = batch.column(0).drop_null().to_numpy()
         shift = 0
-        for block, width in enumerate(BLOCKS):
+        for block, width in enumerate(blocks):
             values = (prints.view(np.uint64) >> np.uint64(shift)).astype(np.int64) & ((1 << width) - 1)
             shift += width
             flips = _patterns(width, RADIUS if reach is None else reach)

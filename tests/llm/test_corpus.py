@@ -79,13 +79,14 @@ def test_simhash_equals_brute_force(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_fingerprint_links_find_every_close_pair(spark):
+@pytest.mark.parametrize("blocks", [simhash.BLOCKS, simhash.WIDE_BLOCKS])
+def test_fingerprint_links_find_every_close_pair(spark, blocks):
     rng = random.Random(4)
     base = [rng.getrandbits(64) for _ in range(30)]
     near = {b ^ sum(1 << i for i in rng.sample(range(64), k)) for b in base for k in (1, 2, 3, 4, 5)} | set(base)
     signed = [(x - 2**64 if x >= 2**63 else x,) for x in near]
     got = {tuple(sorted(x % 2**64 for x in r)) for r in
-           simhash.fingerprint_links(spark.createDataFrame(signed, "fingerprint long")).collect()}
+           simhash.fingerprint_links(spark.createDataFrame(signed, "fingerprint long"), 4, blocks).collect()}
     assert got == {tuple(sorted(p)) for p in itertools.combinations(near, 2) if (p[0] ^ p[1]).bit_count() <= 4}
 
 
