@@ -210,23 +210,6 @@ def kmeans_model(vectors: DataFrame, k: int, seed: int = 7, max_iter: int = 20,
                   predictionCol="cluster").fit(data)
 
 
-def centroid_order(vector: Column, centroids: np.ndarray) -> Column:
-    """All centroids as (list, dist) structs, nearest first (Euclidean)."""
-    cents = np.asarray(centroids, dtype=np.float64)
-    schema = T.ArrayType(T.StructType([T.StructField("list", T.IntegerType()),
-                                       T.StructField("dist", T.DoubleType())]))
-
-    @F.pandas_udf(schema)
-    def ordered(vs: pd.Series) -> pd.Series:
-        m = _matrix(vs)
-        dist = np.sqrt(((m[:, None, :] - cents[None, :, :]) ** 2).sum(axis=2))
-        order = np.argsort(dist, axis=1, kind="stable")
-        return pd.Series([[{"list": int(j), "dist": float(row[j])} for j in o]
-                          for row, o in zip(dist, order)])
-
-    return ordered(vector)
-
-
 def knn_lists(search_requests: DataFrame, index_docs: DataFrame, lists: int = 32, probes: int = 8,
               candidates: float = 4.0, dimension: int = INDEX_DIMENSION, tile_rows: int = TILE_ROWS, seed: int = 7) -> DataFrame:
     """Approximate top-k cosine neighbours per request by inverted lists.

@@ -16,7 +16,6 @@ is named as ``module:callable`` and called with the options dict.
 
 from __future__ import annotations
 
-import base64
 import importlib
 import json
 import os
@@ -88,8 +87,3 @@ def transport_from_options(options: Mapping[str, str]) -> BulkTransport:
                              float(options.get("timeout", "60")))
     module, _, attr = kind.partition(":")
     return getattr(importlib.import_module(module), attr)(dict(options))
-
-
-def basic_api_key(key_id: str, key: str) -> str:
-    """Encoded form of an (id, key) pair as the ``ApiKey`` header expects."""
-    return base64.b64encode(f"{key_id}:{key}".encode()).decode()
