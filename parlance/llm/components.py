@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each task first joins up the links of its own partition and passes on one
     row per node.  Stars then grow by aggregations and joins on the node, so no
-    component is ever gathered in one place.
+    component is ever gathered in one place.  Every join is a merge join:
+    a broadcast would take the nodes through the driver in each round.
     """
     a, b = links.columns
     pairs = links.select(F.col(a).cast("long").alias("node"), F.col(b).cast("long").alias("root"))
@@ -38,14 +39,14 @@ def _large_star(stars: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = stars.union(stars.select("root", "node")).toDF("node", "other")
     least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
-    return (both.join(least, "node").where("other > node")
+    return (both.join(least.hint("merge"), "node").where("other > node")
             .select(F.col("other").alias("node"), "root").distinct())
 
 
 def _small_star(stars: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = stars.groupBy("node").agg(F.min("root").alias("least"))
-    moved = stars.join(least, "node").where("root > least").select("root", "least")
+    moved = stars.join(least.hint("merge"), "node").where("root > least").select("root", "least")
     return moved.union(least).toDF("node", "root").distinct()
 
 
