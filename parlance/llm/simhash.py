@@ -63,12 +63,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n_nodes = prints.agg(F.approx_count_distinct("fingerprint")).first()[0]
     links = fingerprint_links(nodes.select("fingerprint"), max_bits, WIDE_BLOCKS if n_nodes > MANY else BLOCKS)
     groups = connected_components(links)
-    linked = nodes.join(groups, nodes.fingerprint == groups.node)
+    # Merge joins and a short plan: the driver's memory does not follow the number of documents.
+    linked = written(nodes.join(groups.hint("merge"), nodes.fingerprint == groups.node)
+                     .select("fingerprint", "first_id", "component"), "linked")
     first = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(first, "component").select(F.col("node").alias("fingerprint"), "component_id")
-    labels = (nodes.join(named, "fingerprint", "left")
+    named = linked.join(first.hint("merge"), "component").select("fingerprint", "component_id")
+    labels = (nodes.join(named.hint("merge"), "fingerprint", "left")
               .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")))
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(labels.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def fingerprint_links(prints: DataFrame, max_bits: int = 4, blocks: tuple[int, ...] = BLOCKS) -> DataFrame:
@@ -82,7 +84,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, blocks: tuple[int, .
     copies = prints.mapInArrow(partial(_anchors, blocks, reach), "anchor long, far long")
     close = (homes.anchor == copies.anchor) & (homes.near < copies.far) & (
         F.bit_count(homes.near.bitwiseXOR(copies.far)) <= max_bits)
-    return homes.join(copies, close).select("near", "far")
+    return homes.join(copies.hint("merge"), close).select("near", "far")
 
 
 def _fingerprint_batches(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -79,6 +79,14 @@ def test_simhash_equals_brute_force(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_broadcast_no_table_of_documents(docs, capsys):
+    groups = simhash.near_duplicates(docs)
+    groups.collect()
+    groups.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("blocks", [simhash.BLOCKS, simhash.WIDE_BLOCKS])
 def test_fingerprint_links_find_every_close_pair(spark, blocks):
     rng = random.Random(4)
