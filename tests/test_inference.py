@@ -1,11 +1,13 @@
 import os
+import resource
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from parlance.inference.models import ChatModel, DigestChatModel, DigestEmbeddingModel
+from parlance.inference.models import ChatModel, DigestChatModel, DigestEmbeddingModel, EmbeddingModel
 from parlance.inference.udfs import chat_column, embed_column, with_retries
 from parlance.operators.generate import generate_static
 
@@ -83,6 +85,35 @@ def test_embedding_requests_carry_many_texts(spark):
     assert calls.value <= 8
 
 
+def test_a_worker_holds_few_vectors_of_a_large_batch(spark, tmp_path):
+    folder = str(tmp_path)
+
+    class Model(EmbeddingModel):
+        """Vectors as long as real ones; notes by how many MB the worker's peak memory grew in a task."""
+
+        def __init__(self):
+            self.start = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+
+        def embed(self, texts):
+            return [np.full(1536, len(t), np.float32) for t in texts]
+
+        def close(self):
+            with open(f"{folder}/{os.getpid()}", "w") as out:
+                out.write(str((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - self.start) // 1024))
+
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        texts = F.when(F.col("id") % 3 > 0, F.col("id").cast("string"))
+        out = spark.range(0, 20000, numPartitions=1).select("id", embed_column(texts, lambda: Model()).alias("e"))
+        wrong = F.coalesce(F.col("e")[1535], F.lit(0)) != F.when(F.col("id") % 3 > 0, F.length(F.col("id").cast("string"))).otherwise(0)
+        assert out.where(wrong).count() == 0
+    finally:
+        spark.conf.set(limit, before)
+    assert max(int((tmp_path / name).read_text()) for name in os.listdir(folder)) < 200
+
+
 def test_with_retries_bounds_attempts():
     attempts = []
 
