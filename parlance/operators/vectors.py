@@ -30,9 +30,11 @@ from pyspark.sql import types as T
 
 from parlance.functions.columns import folded_user
 from parlance.operators.index import INDEX_DIMENSION, mean_vector, valid_vectors
+from parlance.session import new_work_dir
 
 # Two tiles of 1,536-element vectors and their scores take about 80 MB.
 TILE_ROWS = 2000
+TILES_PER_TASK = 8
 
 _SCORED = T.StructType([T.StructField("query_id", T.LongType()),
                         T.StructField("doc_id", T.StringType()),
@@ -56,10 +58,12 @@ def tile_groups(left: DataFrame, right: DataFrame, keys: list[str], left_id: str
     """Cogroup two sides on ``keys``, each group in pairs of tiles of about ``tile_rows`` rows.
 
     Every row of one side meets every row of the other side of its group exactly once.
-    Rows whose group has no other side are dropped before any vector is shuffled.
+    Rows whose group has no other side are dropped before any vector is shuffled.  There
+    are as many tasks as it takes for each to read a few tiles.
     """
     def tiles(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / tile_rows).cast("int").alias(name))
+        return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{name}_rows"))
+                .withColumn(name, F.ceil(F.col(f"{name}_rows") / tile_rows).cast("int")))
 
     def own(id_col: str, count: str) -> Column:
         return F.pmod(F.xxhash64(id_col), F.col(count)).cast("int")
@@ -67,7 +71,13 @@ def tile_groups(left: DataFrame, right: DataFrame, keys: list[str], left_id: str
     def every(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    sizes = tiles(left, "_lefts").join(tiles(right, "_rights"), keys)
+    spark = left.sparkSession
+    folder = new_work_dir(spark, "tiles")
+    tiles(left, "_lefts").join(tiles(right, "_rights"), keys).write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    copies = F.col("_lefts_rows") * F.col("_rights") + F.col("_rights_rows") * F.col("_lefts")
+    tasks = math.ceil((counted.agg(F.sum(copies)).first()[0] or 0) / (TILES_PER_TASK * tile_rows))
+    sizes = counted.drop("_lefts_rows", "_rights_rows")
     group = [*keys, "_left", "_right"]
     a = (left.join(sizes, keys).withColumn("_left", own(left_id, "_lefts"))
          .withColumn("_right", every("_rights")).drop("_lefts", "_rights"))
@@ -75,6 +85,8 @@ def tile_groups(left: DataFrame, right: DataFrame, keys: list[str], left_id: str
          .withColumn("_left", every("_lefts")).drop("_lefts", "_rights"))
     # Both sides may come from one table; fresh columns keep them apart.
     b = b.select(*[F.col(c).alias(c) for c in b.columns])
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        a, b = a.repartition(tasks, *group), b.repartition(tasks, *group)
     return a.groupBy(*group).cogroup(b.groupBy(*group))
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from parlance.plans import vectors as pv
@@ -116,6 +117,21 @@ def test_small_tiles_change_nothing(spark):
     assert pairs[0] == pairs[1]
 
 
+def test_more_tiles_make_more_tasks(spark):
+    from pyspark import TaskContext
+
+    from parlance.operators import vectors as ops
+
+    def rows_read(a, b):
+        return pd.DataFrame({"task": [TaskContext.get().partitionId()], "rows": [len(a) + len(b)], "pairs": [len(a) * len(b)]})
+
+    side = spark.range(100).selectExpr("'all' AS scope", "id")
+    read = ops.tile_groups(side, side, ["scope"], "id", "id", tile_rows=5).applyInPandas(
+        rows_read, "task int, rows long, pairs long").toPandas()
+    assert read["pairs"].sum() == 100 * 100
+    assert read.groupby("task")["rows"].sum().max() <= 200 < read["rows"].sum() / 8
+
+
 def test_search_of_an_empty_index(spark):
     from parlance.operators import vectors as ops
     folder = tables_dir("sf0.001")
