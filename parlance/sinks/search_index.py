@@ -198,19 +198,16 @@ def read_bulk_folder(spark: SparkSession, folder: str) -> DataFrame:
     index fields.
     """
     bodies = spark.read.text(folder + "/bulk-*.ndjson", wholetext=True) \
-        .select(F.col("_metadata.file_name").alias("file"),
-                F.split(F.regexp_replace("value", "\n$", ""), "\n").alias("lines"))
-    sources = F.filter("lines", lambda x, i: i % 2 == 1)
-    pairs = F.transform(F.filter("lines", lambda x, i: i % 2 == 0),
-                        lambda a, i: F.struct(a.alias("action"),
-                                              F.element_at(sources, i + 1).alias("source")))
-    exploded = bodies.select("file", F.posexplode(pairs).alias("n", "p"))
+        .select(F.col("_metadata.file_name").alias("file"), F.split("value", "\n").alias("lines"))
+    pairs = F.arrays_zip(F.filter("lines", lambda x, i: i % 2 == 0).alias("action"),
+                         F.filter("lines", lambda x, i: i % 2 == 1).alias("source"))
+    # The text after the last line end is no action: it has no source.
+    exploded = bodies.select("file", F.posexplode(pairs).alias("n", "p")).where(F.col("p.source").isNotNull())
     parsed = exploded.select("file", "n",
                              F.get_json_object("p.action", "$.index._id").alias("doc_id"),
                              F.get_json_object("p.action", "$.index.version").cast("long").alias("version"),
                              F.from_json("p.source", INDEX_DOCUMENT_SCHEMA).alias("d"))
-    order = F.struct("version", "file", "n")
-    with_id = (parsed.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-               .agg(F.max_by("d", order).alias("d")))
-    without_id = parsed.where(F.col("doc_id").isNull()).select("doc_id", "d")
-    return with_id.unionByName(without_id).select("doc_id", "d.*")
+    # A document without an id is a group of its own, so that one pass over the bodies serves both kinds.
+    alone = F.when(F.col("doc_id").isNull(), F.struct("file", "n"))
+    return (parsed.groupBy("doc_id", alone.alias("alone"))
+            .agg(F.max_by("d", F.struct("version", "file", "n")).alias("d")).select("doc_id", "d.*"))

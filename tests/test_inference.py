@@ -1,3 +1,4 @@
+import hashlib
 import os
 import resource
 
@@ -169,3 +170,17 @@ def test_hosted_providers_map_requests_and_replies(monkeypatch):
     assert [v.tolist() for v in vecs] == [[0.0, 0.5], [1.0, 0.5], [2.0, 0.5]]
     assert sent[0][0] == "http://unused/chat/completions" and sent[0][2] == "not-a-real-key"
     assert sent[-1][1]["model"] == "text-embedding-3-small" and sent[-1][1]["dimensions"] == 2
+
+
+def test_digest_vectors_match_hashlib_with_few_calls(monkeypatch):
+    """Texts on both sides of what fits one block of MD5; short ones are not hashed one element at a time."""
+    texts = ["a" * n for n in range(45, 60)] + ["", "é" * 26, "\U0001f600" * 30]
+    md5, calls = hashlib.md5, []
+    monkeypatch.setattr(hashlib, "md5", lambda data: calls.append(data) or md5(data))
+    for dimension in (1, 10, 11, 1536):
+        for text, vector in zip(texts, DigestEmbeddingModel(dimension).embed(texts), strict=True):
+            heads = [int(md5(f"{i}:{text}".encode()).hexdigest()[:4], 16) for i in range(dimension)]
+            assert vector.dtype == np.float32 and vector.tolist() == [(h - 32768) / 32768 for h in heads]
+    calls.clear()
+    DigestEmbeddingModel(1536).embed(["summary:" + md5(b"made up").hexdigest()])
+    assert not calls

@@ -174,3 +174,20 @@ def test_build_index_document_rejects_name_the_null_field(spark):
     want = sorted((rid, "user_id" if user is None else "output") for rid, user, out in duck(folder).execute(
         "SELECT result_id, user_id, output FROM model_outputs WHERE user_id IS NULL OR output IS NULL").fetchall())
     assert got == want and got
+
+
+def test_index_folder_is_read_in_one_pass(spark, tmp_path):
+    """Documents with and without ids, of made-up users."""
+    folder = str(tmp_path / "ix")
+    docs = spark.createDataFrame([("1", 2, "new", [0.5]), ("1", 1, "old", [0.25])],
+                                 "doc_id string, version long, conversation string, conversation_vector array<float>")
+    docs = docs.select("doc_id", "version", F.lit("ann").alias("user_id"), F.lit("now").alias("conversation_at"),
+                       "conversation", "conversation_vector")
+    options = {"transport": "folder", "path": folder}
+    write_documents(docs, options, "doc_id", "version")
+    same = docs.where("version = 1").drop("doc_id", "version")
+    write_documents(same.unionByName(same), options)
+    held = read_bulk_folder(spark, folder)
+    rows = sorted((r.doc_id or "", r.user_id, r.conversation, r.conversation_vector) for r in held.collect())
+    assert rows == [("", "ann", "old", [0.25]), ("", "ann", "old", [0.25]), ("1", "ann", "new", [0.5])]
+    assert held._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
