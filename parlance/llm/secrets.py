@@ -222,9 +222,13 @@ def example_findings(spark: SparkSession, rows: int = 6000, seed: int = 5) -> Da
     announced = F.concat(prose, F.when(F.col("finding.word") == "", "").otherwise(F.concat("finding.word", sign)))
     before = F.when(case == 1, F.upper(announced)).otherwise(announced)
     quote = F.when(F.endswith("before", F.lit('"')), '"').when(F.endswith("before", F.lit("'")), "'").otherwise("")
-    return (spark.range(0, rows, 1, 4).withColumn("digits", random_digits).withColumns(shared)
-            .withColumn("finding", finding).withColumn("before", before).select(
+    row = F.struct(
         F.col("finding.value").alias("value"), "before",
         F.concat(quote, pick("after", [" in the", "\n", ", and", ";", ""])).alias("after"),
         pick("path", ["src/main.py", "config/app.yml", ".env", "notes.txt", "web", None]).alias("path"),
-        F.col("finding.is_secret").alias("is_secret")).where(F.length("value") >= 16))
+        F.col("finding.is_secret").alias("is_secret"))
+    # Unpacked from an array, values are made before their length is tested. Else the test would
+    # repeat all expressions above, as code too long to compile.
+    return (spark.range(0, rows, 1, 4).withColumn("digits", random_digits).withColumns(shared)
+            .withColumn("finding", finding).withColumn("before", before)
+            .select(F.inline(F.array(row))).where(F.length("value") >= 16))

@@ -235,6 +235,15 @@ def judged(spark, model, texts):
 KEY = "04dbebab91ab85687d33eeaaf9ac699e1188f962"  # made up for these tests, as are all keys below
 
 
+def test_example_findings_compile(spark):
+    """Code too long for one method costs the driver much memory before Spark goes on without it."""
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        secrets.example_findings(spark, rows=100).write.format("noop").mode("overwrite").save()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+
+
 def test_secrets_with_long_names(spark, secret_model):
     texts = [f'aws_secret_access_key = "{KEY}"', f"é STRIPE_SECRET_KEY: {KEY}\n", f'DATABASE_PASSWORD = "{KEY}" {KEY} {KEY} {KEY} end']
     assert all((KEY, True) in found for found in judged(spark, secret_model, texts))
