@@ -73,3 +73,12 @@ def test_keyed_intervals_with_gaps(spark):
     want = {i: next((n for k, a, b, n in intervals if k == key and a <= at and (b is None or at < b)), None)
             for i, key, at in rows}
     assert len(got) == len(rows) and {r.id: r.n for r in got} == want
+
+
+def test_rows_stay_in_place_when_a_small_poll_log_is_looked_up(spark, poll_log, tmp_path):
+    poll_log.write.parquet(f"{tmp_path}/log")
+    spark.range(1000).select("id", F.timestamp_seconds("id").alias("at")).write.parquet(f"{tmp_path}/messages")
+    messages, log = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("messages", "log"))
+    for looked in (prompt_at(messages, "at", log), prompt_content_at(messages, "at", log)):
+        plan = looked._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
